@@ -72,9 +72,14 @@ MISMATCH_PAIRS = (
 
 # --- validity ---------------------------------------------------------------
 
+def _listed(column: str, labels) -> Column:
+    """Exact membership in a fixed list; NULL is not listed.  Pushed down to Parquet scans as IN."""
+    return F.coalesce(F.col(column).isin(list(labels)), F.lit(False))
+
+
 def _checks() -> list[tuple[str, Column]]:
     """(column, fails) in the order cleaning tests them."""
-    checks = [(c, list_position(c, labels).isNull()) for c, labels in FIXED_LABELS.items()]
+    checks = [(c, ~_listed(c, labels)) for c, labels in FIXED_LABELS.items()]
     checks.append(("passenger_count", F.col("passenger_count").isNull()))
     return checks
 
@@ -96,12 +101,21 @@ def failing_value() -> Column:
 
 
 def is_valid() -> Column:
-    cond = F.lit(True)
-    for _, fails in _checks():
-        cond = cond & ~fails
+    """Filter condition for records cleaning keeps (NULL for a NULL label, so use it in ``where``).
+
+    Plain ``IN`` lists, so Parquet scans get them as pushed filters.
+    """
+    cond = F.col("passenger_count").isNotNull()
+    for column, labels in FIXED_LABELS.items():
+        cond = cond & F.col(column).isin(list(labels))
     return cond
 
 
+def valid_flag() -> Column:
+    """True or false (never NULL) for whether cleaning keeps the record."""
+    return F.coalesce(is_valid(), F.lit(False))
+
+
 # --- building blocks ----------------------------------------------------------
 
 def traffic_records(raw: DataFrame) -> DataFrame:

@@ -36,10 +36,22 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.options(**_DIALECT).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
+# The CSV parser turns an unquoted empty field into the reader's null token and a quoted
+# empty field ("") into an empty string, then nulls anything equal to the null token.
+# With the default null token (the empty string) both would become NULL; this token
+# keeps them apart and cannot occur in ordinary text.
+_NULL_TOKEN = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headered CSV written in this dialect with an explicit schema (header names must match)."""
+    """Read headered CSV written in this dialect with an explicit schema (header names must match).
+
+    An empty field is NULL; a quoted empty field ``""`` is an empty string.
+    """
     return (
         spark.read.options(**_DIALECT)
+        .option("nullValue", _NULL_TOKEN)
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
