@@ -16,11 +16,18 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def dedupe(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows with an equal key are identical copies.
+def dedupe(df: DataFrame, key: Sequence[str], copies_identical: bool = True) -> DataFrame:
+    """Keep one row per key.
 
-    One hash shuffle on the key; the key is a record id, so no group is large.
+    When rows with an equal key are identical copies (redelivered records),
+    a plain ``distinct`` is the same thing and plans better: a hash
+    aggregation that drops copies inside each partition before the shuffle.
+    ``dropDuplicates(key)`` instead keeps ``first()`` of every other column,
+    which for text columns forces a sort-based aggregation of the whole table.
+    With ``copies_identical=False`` an arbitrary row per key is kept.
     """
+    if copies_identical:
+        return df.distinct()
     return df.dropDuplicates(list(key))
 
 
