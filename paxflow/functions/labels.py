@@ -1,7 +1,7 @@
 """Label lists of the traffic table's fixed-vocabulary columns.
 
 A fixed code is the zero-based position of a label in its list, so the order
-below is part of the data contract (Domestic 0, US 0, Low Fare 0, Terminal 1 0,
+below is part of the data set's definition (Domestic 0, US 0, Low Fare 0, Terminal 1 0,
 A 0, January 0).  Matching is exact: case and spaces count.
 """
 

@@ -1,6 +1,6 @@
-"""SQL building blocks for the traffic queries' reference SQL (DuckDB dialect).
+"""SQL building blocks for the traffic queries' expected-result SQL (DuckDB dialect).
 
-The reference SQL states each query's result independently of the Spark code;
+The expected-result SQL states each query's result independently of the Spark code;
 tests run it on DuckDB over the same Parquet tables and compare.
 """
 

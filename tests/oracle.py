@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run on DuckDB over the same Parquet tables."""
+"""Compare a Spark result with the SQL of the expected result, run on DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
