@@ -64,3 +64,22 @@ def smallest_keys(df: DataFrame, key: str, n: int) -> DataFrame:
 def preview(df: DataFrame, n: int = 20, key: str = "row_id") -> DataFrame:
     """The first ``n`` records in key order, all columns unchanged."""
     return smallest_keys(df, key, n).orderBy(key)
+
+
+def cast_strict(df: DataFrame, cols: Sequence[str], dtype: str = "bigint") -> DataFrame:
+    """Cast columns to ``dtype``, failing the job on a missing value instead of keeping NULL.
+
+    Spark casts NULL to NULL silently; the check makes a missing value an
+    error naming the column.  Floating-point NaN counts as missing.  Values
+    that cannot be converted fail under ANSI casting.
+    """
+    out = df
+    for c in cols:
+        value = F.col(c)
+        missing = value.isNull()
+        if df.schema[c].dataType.typeName() in ("double", "float"):
+            missing = missing | F.isnan(value)
+        out = out.withColumn(
+            c, F.when(missing, F.raise_error(F.lit(f"column {c}: missing value cannot be cast to {dtype}"))).otherwise(value.cast(dtype))
+        )
+    return out

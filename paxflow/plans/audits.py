@@ -96,3 +96,34 @@ AIRLINE_LABEL_VARIANTS_SQL = (
     "SELECT normal_name, label, records FROM l WHERE normal_name IN "
     "(SELECT normal_name FROM l GROUP BY 1 HAVING count(*) > 1)"
 )
+
+
+def _month_index(period: F.Column) -> F.Column:
+    return (period / 100).cast("bigint") * 12 + period % 100 - 1
+
+
+def late_reported_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose period is older than the newest period already reported before them in row_id order.
+
+    ``months_late`` counts calendar months between the record's period and
+    that newest earlier period.
+    """
+    from paxflow.operators.ordered import running_max_before
+
+    records = _records(spark, base_dir, "activity_period").withColumn("_month", _month_index(F.col("activity_period")))
+    seen = running_max_before(records, "row_id", "_month", "_newest")
+    late = seen.where(F.col("_month") < F.col("_newest"))
+    newest = (F.floor(F.col("_newest") / 12) * 100 + F.col("_newest") % 12 + 1).cast("bigint")
+    return late.select(
+        "row_id", "activity_period", newest.alias("newest_period_before"),
+        (F.col("_newest") - F.col("_month")).cast("bigint").alias("months_late"),
+    )
+
+
+LATE_REPORTED_RECORDS_SQL = (
+    f"WITH {sql.RECORDS_CTE}, m AS (SELECT row_id, activity_period, "
+    "(activity_period // 100) * 12 + activity_period % 100 - 1 AS mi FROM records), "
+    "s AS (SELECT *, max(mi) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS nb FROM m) "
+    "SELECT row_id, activity_period, CAST((nb // 12) * 100 + nb % 12 + 1 AS BIGINT) AS newest_period_before, "
+    "CAST(nb - mi AS BIGINT) AS months_late FROM s WHERE mi < nb"
+)

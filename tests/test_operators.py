@@ -143,3 +143,30 @@ def test_correlation_matches_pairwise_definition_on_spread_values(spark):
         sum((a - mp) ** 2 for a in ps) * sum((b - mq) ** 2 for b in qs)
     )
     assert math.isclose(got[("p", "q")], want, rel_tol=1e-9)
+
+
+def test_cast_strict_fails_on_missing_values(spark):
+    from paxflow.operators.relational import cast_strict
+
+    ok = _df(spark, [(1.0,), (2.0,)], "x double")
+    assert [r["x"] for r in cast_strict(ok, ["x"]).collect()] == [1, 2]
+    for bad in (None, float("nan")):
+        df = _df(spark, [(1.0,), (bad,)], "x double")
+        with pytest.raises(Exception, match="column x"):
+            cast_strict(df, ["x"]).collect()
+
+
+def test_running_max_before_matches_a_sequential_scan(spark):
+    import random
+
+    from paxflow.operators.ordered import running_max_before
+
+    rng = random.Random(3)
+    ids = rng.sample(range(100000), 3000)
+    rows = [(i, rng.randint(0, 500)) for i in ids]
+    df = _df(spark, rows, "k long, v long").repartition(7)
+    got = {r["k"]: r["m"] for r in running_max_before(df, "k", "v", "m", num_ranges=9).collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        best = v if best is None else max(best, v)
