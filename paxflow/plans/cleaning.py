@@ -418,7 +418,7 @@ def decode_clean_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "air_traffic")
     book = airline_codebook(raw)
     traffic_codebooks(spark, book).write.parquet(out)
-    return decode_clean(clean_table(raw), spark.read.parquet(out))
+    return decode_clean(encode_valid(valid_traffic(raw), book), spark.read.parquet(out))
 
 
 DECODE_CLEAN_TRAFFIC_SQL = (

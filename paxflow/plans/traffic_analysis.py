@@ -334,3 +334,57 @@ def _correlation_sql() -> str:
 
 
 TRAFFIC_CORRELATION_MATRIX_SQL = _correlation_sql()
+
+
+def passenger_outliers(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
+    """Valid records whose passenger count lies more than ``k`` sample deviations from their airline's mean.
+
+    The per-airline statistics are one row per label and are joined back by
+    broadcast once their size is checked.
+    """
+    from paxflow.operators.joins import broadcast_if_small
+
+    valid = _valid(spark, base_dir, [AIRLINE, "passenger_count"])
+    stats = group_stats(valid, [AIRLINE], "passenger_count").where(F.col("stddev") > 0)
+    stats = broadcast_if_small(stats.select(F.col(AIRLINE).alias("_airline"), "mean", "stddev"))
+    joined = valid.join(stats, valid[AIRLINE].eqNullSafe(stats["_airline"]))
+    z = (F.col("passenger_count") - F.col("mean")) / F.col("stddev")
+    return joined.where(F.abs(z) > F.lit(float(k))).select(
+        "row_id", AIRLINE, "passenger_count", F.col("mean").alias("mean_passengers"),
+        F.col("stddev").alias("stddev_passengers"), z.alias("z_score"),
+    )
+
+
+PASSENGER_OUTLIERS_SQL = (
+    f"WITH {sql.VALID_CTE}, g AS (SELECT operating_airline, avg(passenger_count) AS m, stddev_samp(passenger_count) AS s "
+    "FROM valid GROUP BY 1 HAVING stddev_samp(passenger_count) > 0) "
+    "SELECT v.row_id, v.operating_airline, v.passenger_count, g.m AS mean_passengers, g.s AS stddev_passengers, "
+    "(v.passenger_count - g.m) / g.s AS z_score FROM valid v JOIN g ON v.operating_airline IS NOT DISTINCT FROM g.operating_airline "
+    "WHERE abs((v.passenger_count - g.m) / g.s) > 3"
+)
+
+
+def airline_period_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airline, the reporting months between its first and last valid period that have no valid record.
+
+    The month calendar is generated per airline from its first and last
+    period (one row per airline and month, bounded by the fixed span of the
+    data set) and anti-joined with the months that occur.
+    """
+    valid = _valid(spark, base_dir, [AIRLINE, "activity_period"])
+    month = (F.col("activity_period") / 100).cast("bigint") * 12 + F.col("activity_period") % 100 - 1
+    present = valid.select(AIRLINE, month.alias("_m")).distinct()
+    spans = present.groupBy(AIRLINE).agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    calendar = spans.select(AIRLINE, F.explode(F.sequence("_lo", "_hi")).alias("_m"))
+    missing = calendar.join(present, calendar[AIRLINE].eqNullSafe(present[AIRLINE]) & (calendar["_m"] == present["_m"]), "left_anti")
+    period = (F.floor(F.col("_m") / 12) * 100 + F.col("_m") % 12 + 1).cast("bigint")
+    return missing.select(AIRLINE, period.alias("missing_period"))
+
+
+AIRLINE_PERIOD_GAPS_SQL = (
+    f"WITH {sql.VALID_CTE}, p AS (SELECT DISTINCT operating_airline, (activity_period // 100) * 12 + activity_period % 100 - 1 AS mi "
+    "FROM valid), s AS (SELECT operating_airline, min(mi) AS lo, max(mi) AS hi FROM p GROUP BY 1), "
+    "c AS (SELECT operating_airline, unnest(range(lo, hi + 1)) AS mi FROM s) "
+    "SELECT c.operating_airline, CAST((c.mi // 12) * 100 + c.mi % 12 + 1 AS BIGINT) AS missing_period FROM c "
+    "WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.operating_airline IS NOT DISTINCT FROM c.operating_airline AND p.mi = c.mi)"
+)
