@@ -16,7 +16,14 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, configuring one only when it is unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext handle (Spark Connect) read the setting only.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

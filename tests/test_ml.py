@@ -92,3 +92,22 @@ def test_a_prediction_of_one_falls_in_bin_ten(spark):
 
 def test_data_root_has_the_scales(data_root):
     assert all(os.path.isdir(os.path.join(data_root, f"sf{s}")) for s in ("0.001", "0.01", "0.1"))
+
+
+def test_kth_smallest_by_narrowing_matches_sorting(spark):
+    import random
+
+    from paxflow.operators import ml
+
+    rng = random.Random(5)
+    rows = [(rng.randrange(2**52), i) for i in range(3000)] + [(77, 5000 + i) for i in range(40)]
+    df = spark.createDataFrame(rows, "h long, k long").repartition(4)
+    ordered = sorted(rows)
+    saved = ml._FEW
+    try:
+        ml._FEW = 50  # force several narrowing passes on a small table
+        for k in (1, 17, 1500, 3040):
+            assert ml.kth_smallest(df, "h", "k", k) == ordered[k - 1]
+        assert ml.kth_smallest(df, "h", "k", 3041) is None
+    finally:
+        ml._FEW = saved
