@@ -119,7 +119,11 @@ def valid_flag() -> Column:
 # --- building blocks ----------------------------------------------------------
 
 def traffic_records(raw: DataFrame) -> DataFrame:
-    """One row per record: redelivered copies share a row_id and are identical."""
+    """One row per record: redelivered copies share a row_id and are identical.
+
+    Select the needed columns first: de-duplication groups on every column it
+    is given, so columns are not pruned through it.
+    """
     return dedupe(raw, [KEY])
 
 
@@ -238,7 +242,8 @@ DEDUPE_TRAFFIC_SQL = "SELECT DISTINCT * FROM air_traffic"
 def quarantine_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the records cleaning sets aside, with the first failing column and value."""
     out = run_dir(spark, "quarantine_traffic")
-    records = traffic_records(read_table(spark, base_dir, "air_traffic"))
+    checked = [KEY, *FIXED_LABELS, "passenger_count"]
+    records = traffic_records(read_table(spark, base_dir, "air_traffic").select(*checked))
     quarantine(records).write.parquet(out)
     return spark.read.parquet(out)
 
@@ -331,7 +336,8 @@ NULL_AUDIT_SQL = _null_audit_sql()
 
 def mismatch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often passenger counts and airline names disagree with their near-duplicate columns."""
-    records = traffic_records(read_table(spark, base_dir, "air_traffic"))
+    paired = [KEY, *[c for pair in MISMATCH_PAIRS for c in pair]]
+    records = traffic_records(read_table(spark, base_dir, "air_traffic").select(*paired))
     return mismatch_counts(records, MISMATCH_PAIRS)
 
 
