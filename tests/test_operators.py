@@ -4,7 +4,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from paxflow.operators.encoding import decode, encode_fixed, encode_learned, extend_codebook, fit_codebook
 from paxflow.operators.ids import append_records, assign_ids
