@@ -431,3 +431,8 @@ DECODE_CLEAN_TRAFFIC_SQL = (
     f"WITH {sql.VALID_CTE} SELECT row_id, activity_period, operating_airline, geo_summary, geo_region, "
     "price_category_code, terminal, boarding_area, passenger_count, year, month FROM valid"
 )
+
+
+SCHEMA_REPORT_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{c}', 'bigint', true)" for c in CLEAN_COLUMNS
+) + ") AS t(column_name, data_type, is_integer)"
