@@ -31,9 +31,18 @@ def dedupe(df: DataFrame, key: Sequence[str], copies_identical: bool = True) ->
     return df.dropDuplicates(list(key))
 
 
-def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
-    """Rows whose column equals the value exactly (NULL matches NULL)."""
-    return df.filter(F.col(column).eqNullSafe(F.lit(value)))
+def filter_equals(df: DataFrame, column: str, value: object, book: DataFrame | None = None) -> DataFrame:
+    """Rows whose column equals the value exactly (NULL matches NULL).
+
+    With a ``(label, code)`` codebook, ``value`` is a label and rows holding
+    its code are kept: a semi-join against the book's matching row, which is
+    at most one row and so is broadcast.  A label missing from the book keeps
+    no rows.
+    """
+    if book is None:
+        return df.filter(F.col(column).eqNullSafe(F.lit(value)))
+    wanted = book.where(F.col("label").eqNullSafe(F.lit(value))).select(F.col("code").alias("_code"))
+    return df.join(F.broadcast(wanted), df[column] == wanted["_code"], "left_semi")
 
 
 def smallest_keys(df: DataFrame, key: str, n: int) -> DataFrame:

@@ -23,6 +23,29 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def count_where(df: DataFrame, column: str, values: Sequence[str], out_col: str = "value") -> DataFrame:
+    """Rows equal to each listed value (exact match), 0 for a value with none; one row per distinct value.
+
+    Rows are filtered to the listed values at the scan, counted with one
+    partial aggregation, and joined onto the (small, literal) list.
+    """
+    spark = df.sparkSession
+    wanted = list(dict.fromkeys(values))
+    names = spark.createDataFrame([(v,) for v in wanted], StructType([StructField(out_col, StringType(), True)]))
+    counts = df.where(F.col(column).isin(wanted)).groupBy(F.col(column).alias(out_col)).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return names.coalesce(1).join(counts, out_col, "left").select(
+        out_col, F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def mean_where(df: DataFrame, predicate: Column, value: str | Column) -> DataFrame:
+    """One row ``(rows, mean)`` over the rows matching ``predicate`` (mean NULL when there are none)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return df.where(predicate).agg(F.count(F.lit(1)).alias("rows"), F.avg(v).alias("mean"))
+
+
 def stat_bounds(stats: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Global minimum and maximum of each statistic column (NULLs skipped), one row."""
     aggs = []

@@ -388,9 +388,10 @@ def rows_for_airline(spark: SparkSession, base_dir: str, airline: str = "Coastal
     """Clean rows of one airline, chosen by its exact label through the airline codebook."""
     raw = read_table(spark, base_dir, "air_traffic")
     book = airline_codebook(raw)
+    from paxflow.operators.relational import filter_equals
+
     clean = encode_valid(valid_traffic(raw), book)
-    wanted = book.where(F.col("label") == F.lit(airline)).select(F.col("code").alias("_code"))
-    return clean.join(F.broadcast(wanted), clean["operating_airline"] == wanted["_code"], "left_semi")
+    return filter_equals(clean, "operating_airline", airline, book.select("label", "code"))
 
 
 ROWS_FOR_AIRLINE_SQL = (

@@ -14,9 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from paxflow.operators.stats import correlation_matrix, group_extremes, group_stats, stat_bounds
+from paxflow.operators.stats import correlation_matrix, count_where, group_extremes, group_stats, stat_bounds
 from paxflow.plans import traffic_sql as sql
 from paxflow.plans.cleaning import CLEAN_COLUMNS, clean_table, valid_traffic
 from paxflow.session import run_dir
@@ -120,13 +119,8 @@ def airline_row_count(
     spark: SparkSession, base_dir: str, airlines: Sequence[str] = DEFAULT_COUNTED_AIRLINES
 ) -> DataFrame:
     """Valid records of each listed airline label (exact match); 0 when it has none."""
-    wanted = list(dict.fromkeys(airlines))
-    names = spark.createDataFrame([(a,) for a in wanted], StructType([StructField("airline", StringType(), True)]))
-    valid = _valid(spark, base_dir, [AIRLINE]).where(F.col(AIRLINE).isin(wanted))
-    counts = valid.groupBy(F.col(AIRLINE).alias("airline")).agg(F.count(F.lit(1)).alias("rows"))
-    return names.coalesce(1).join(counts, "airline", "left").select(
-        "airline", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-    )
+    raw = read_table(spark, base_dir, "air_traffic").where(F.col(AIRLINE).isin(list(airlines)))
+    return count_where(valid_traffic(raw, [AIRLINE]), AIRLINE, airlines, out_col="airline")
 
 
 AIRLINE_ROW_COUNT_SQL = (

@@ -170,3 +170,19 @@ def test_running_max_before_matches_a_sequential_scan(spark):
     for k, v in sorted(rows):
         assert got[k] == best
         best = v if best is None else max(best, v)
+
+
+def test_count_where_mean_where_and_filter_by_label(spark):
+    from paxflow.operators.relational import filter_equals
+    from paxflow.operators.stats import count_where, mean_where
+
+    df = _df(spark, [(1, "Air", 2), (2, "air", 4), (3, "Air", 6), (4, None, 8)], "row_id long, k string, v long")
+    counts = {r["value"]: r["rows"] for r in count_where(df, "k", ["Air", "Nope", "Air"]).collect()}
+    assert counts == {"Air": 2, "Nope": 0}
+    row = mean_where(df, F.col("k") == "Air", "v").first()
+    assert (row["rows"], row["mean"]) == (2, 4.0)
+    assert mean_where(df, F.col("k") == "none", "v").first()["mean"] is None
+    book = _df(spark, [("Air", 0), ("air", 1)], "label string, code long")
+    coded = _df(spark, [(1, 0), (2, 1), (3, 0)], "row_id long, k long")
+    assert sorted(r["row_id"] for r in filter_equals(coded, "k", "Air", book).collect()) == [1, 3]
+    assert filter_equals(coded, "k", "AIR", book).count() == 0
