@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxflow.operators.joins import broadcast_if_small
 from paxflow.operators.relational import dedupe
 
 STATUSES = ("not_found", "accepted", "already_sold", "own_listing", "invalid")
@@ -94,9 +95,11 @@ def value_holdings(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     """Holdings with their symbol's latest price and ``value = amount * last_price``.
 
     Symbols match exactly; a NULL symbol matches nothing.  The quote table has
-    one row per symbol, so the join keeps one row per holding.
+    one row per symbol, so the join keeps one row per holding; it is
+    broadcast once its size is checked, so a symbol held by a large share of
+    all holders does not become one oversized join partition.
     """
-    prices = quotes.select("symbol", "last_price")
+    prices = broadcast_if_small(quotes.select("symbol", "last_price"))
     joined = holdings.join(prices, "symbol", "left")
     return joined.select(
         "holder_id", "symbol", "amount", "last_price", (F.col("amount") * F.col("last_price")).alias("value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxflow.operators.joins import broadcast_if_small
 from paxflow.operators.market import latest_quotes as _latest, threshold_alerts, value_holdings as _value
 from paxflow.session import run_dir
 from paxflow.sources.tables import read_table
@@ -45,7 +46,7 @@ VALUE_HOLDINGS_SQL = _VALUED_SQL + "SELECT * FROM v"
 def holdings_without_quote(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdings whose symbol, as written, has no quote (NULL symbols included)."""
     holdings = read_table(spark, base_dir, "holdings")
-    quoted = _latest(read_table(spark, base_dir, "ticks")).select("symbol")
+    quoted = broadcast_if_small(_latest(read_table(spark, base_dir, "ticks")).select("symbol"))
     return holdings.join(quoted, "symbol", "left_anti").select("holder_id", "symbol", "amount")
 
 
