@@ -172,3 +172,33 @@ USERNAME_COLLISIONS_SQL = (
     "CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(DISTINCT username) AS BIGINT) AS spellings "
     "FROM market_users WHERE username IS NOT NULL GROUP BY 1 HAVING count(DISTINCT user_id) > 1"
 )
+
+
+def self_dealing_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase requests whose buyer is a different user with the seller's username (case and spaces ignored).
+
+    Such a request passes the own-listing rule, which compares ids only.
+    Each request once; users without a username are left out.
+    """
+    users = read_table(spark, base_dir, "market_users").where(F.col("username").isNotNull())
+    names = users.select("user_id", normal_form("username").alias("normal_name"))
+    reqs = dedupe(_requests(spark, base_dir).select("request_id", "listing_id", "buyer_id"), ["request_id"])
+    sellers = read_table(spark, base_dir, "listings").select("listing_id", "seller_id")
+    joined = (
+        reqs.join(sellers, "listing_id")
+        .where(F.col("buyer_id") != F.col("seller_id"))
+        .join(names.select(F.col("user_id").alias("buyer_id"), F.col("normal_name").alias("buyer_name")), "buyer_id")
+        .join(names.select(F.col("user_id").alias("seller_id"), F.col("normal_name").alias("seller_name")), "seller_id")
+    )
+    return joined.where(F.col("buyer_name") == F.col("seller_name")).select(
+        "request_id", "listing_id", "buyer_id", "seller_id", F.col("buyer_name").alias("normal_name")
+    )
+
+
+SELF_DEALING_REQUESTS_SQL = (
+    "WITH u AS (SELECT user_id, lower(regexp_replace(username, '^\\s+|\\s+$', '', 'g')) AS n FROM market_users "
+    "WHERE username IS NOT NULL), r AS (SELECT DISTINCT request_id, listing_id, buyer_id FROM purchase_requests) "
+    "SELECT r.request_id, r.listing_id, r.buyer_id, l.seller_id, ub.n AS normal_name FROM r "
+    "JOIN listings l USING (listing_id) JOIN u ub ON ub.user_id = r.buyer_id JOIN u us ON us.user_id = l.seller_id "
+    "WHERE r.buyer_id <> l.seller_id AND ub.n = us.n"
+)

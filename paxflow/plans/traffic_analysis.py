@@ -382,3 +382,35 @@ AIRLINE_PERIOD_GAPS_SQL = (
     "SELECT c.operating_airline, CAST((c.mi // 12) * 100 + c.mi % 12 + 1 AS BIGINT) AS missing_period FROM c "
     "WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.operating_airline IS NOT DISTINCT FROM c.operating_airline AND p.mi = c.mi)"
 )
+
+
+def airline_yoy_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airline and reporting month: passengers, the same month a year earlier, and the change.
+
+    Monthly totals (one row per airline and month) are joined to themselves
+    shifted by twelve months: an equi-join on (airline, period), no window.
+    ``previous_passengers`` and ``change`` are NULL without a record a year earlier.
+    """
+    monthly = monthly_airline_passengers(spark, base_dir).select(AIRLINE, "activity_period", "passengers")
+    earlier = monthly.select(
+        F.col(AIRLINE).alias("_airline"),
+        (F.col("activity_period") + 100).alias("_period"),
+        F.col("passengers").alias("previous_passengers"),
+    )
+    joined = monthly.join(
+        earlier,
+        monthly[AIRLINE].eqNullSafe(earlier["_airline"]) & (monthly["activity_period"] == earlier["_period"]),
+        "left",
+    )
+    return joined.select(
+        AIRLINE, "activity_period", "passengers", "previous_passengers",
+        (F.col("passengers") - F.col("previous_passengers")).alias("change"),
+    )
+
+
+AIRLINE_YOY_PASSENGERS_SQL = (
+    f"WITH {sql.VALID_CTE}, m AS (SELECT operating_airline, activity_period, CAST(sum(passenger_count) AS BIGINT) AS p "
+    "FROM valid GROUP BY 1, 2) SELECT a.operating_airline, a.activity_period, a.p AS passengers, "
+    "b.p AS previous_passengers, a.p - b.p AS change FROM m a LEFT JOIN m b "
+    "ON a.operating_airline IS NOT DISTINCT FROM b.operating_airline AND a.activity_period = b.activity_period + 100"
+)
