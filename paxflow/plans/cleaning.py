@@ -77,7 +77,7 @@ def _listed(column: str, labels) -> Column:
     return F.coalesce(F.col(column).isin(list(labels)), F.lit(False))
 
 
-def _checks() -> list[tuple[str, Column]]:
+def _validations() -> list[tuple[str, Column]]:
     """(column, fails) in the order cleaning tests them."""
     checks = [(c, ~_listed(c, labels)) for c, labels in FIXED_LABELS.items()]
     checks.append(("passenger_count", F.col("passenger_count").isNull()))
@@ -87,7 +87,7 @@ def _checks() -> list[tuple[str, Column]]:
 def failing_column() -> Column:
     """Name of the first column that fails validation, NULL for a valid record."""
     out = F.lit(None).cast("string")
-    for name, fails in reversed(_checks()):
+    for name, fails in reversed(_validations()):
         out = F.when(fails, F.lit(name)).otherwise(out)
     return out
 
@@ -95,7 +95,7 @@ def failing_column() -> Column:
 def failing_value() -> Column:
     """Raw text of the first failing column's value (NULL when that value is NULL)."""
     out = F.lit(None).cast("string")
-    for name, fails in reversed(_checks()):
+    for name, fails in reversed(_validations()):
         out = F.when(fails, F.col(name).cast("string")).otherwise(out)
     return out
 
