@@ -121,5 +121,10 @@ def decode(df: DataFrame, column: str, book: DataFrame, out_col: str | None = No
 
 def fixed_codebook(spark: SparkSession, column_name: str, labels: Sequence[str]) -> DataFrame:
     """A fixed list as codebook rows ``(column_name, label, code)``."""
-    rows = [(column_name, label, i) for i, label in enumerate(labels)]
+    return fixed_codebooks(spark, {column_name: labels})
+
+
+def fixed_codebooks(spark: SparkSession, lists: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Several fixed lists as one small codebook table ``(column_name, label, code)``."""
+    rows = [(name, label, i) for name, labels in lists.items() for i, label in enumerate(labels)]
     return spark.createDataFrame(rows, CODEBOOK_SCHEMA).coalesce(1)

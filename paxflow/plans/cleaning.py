@@ -29,7 +29,7 @@ from paxflow.operators.encoding import (
     decode_fixed,
     encode_learned,
     fit_codebook,
-    fixed_codebook,
+    fixed_codebooks,
 )
 from paxflow.operators.quality import assert_integer_and_complete, mismatch_counts
 from paxflow.operators.relational import dedupe, drop_columns
@@ -156,9 +156,7 @@ def traffic_codebooks(spark: SparkSession, airline_book: DataFrame) -> DataFrame
     books = airline_book.select(
         F.lit("operating_airline").alias("column_name"), "label", F.col("code").cast("bigint")
     )
-    for column, labels in FIXED_LABELS.items():
-        books = books.unionByName(fixed_codebook(spark, column, labels))
-    return books
+    return books.unionByName(fixed_codebooks(spark, FIXED_LABELS))
 
 
 def encode_valid(valid: DataFrame, airline_book: DataFrame) -> DataFrame:
