@@ -186,3 +186,11 @@ def test_count_where_mean_where_and_filter_by_label(spark):
     coded = _df(spark, [(1, 0), (2, 1), (3, 0)], "row_id long, k long")
     assert sorted(r["row_id"] for r in filter_equals(coded, "k", "Air", book).collect()) == [1, 3]
     assert filter_equals(coded, "k", "AIR", book).count() == 0
+
+
+def test_preview_with_many_copies_and_short_tables(spark):
+    rows = [(0, "a")] * 50 + [(1, "b")] * 30 + [(i, f"r{i}") for i in range(2, 6)]
+    df = _df(spark, rows, "row_id long, v string").repartition(4)
+    assert [r["row_id"] for r in preview(df, 3).collect()] == [0, 1, 2]
+    assert [r["row_id"] for r in preview(df, 100).collect()] == [0, 1, 2, 3, 4, 5]
+    assert preview(df, 0).count() == 0
