@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from paxflow.plans.cleaning import CLEAN_COLUMNS, run_cleaning
 from paxflow.session import run_dir
-from paxflow.sources.csv import read_csv, read_raw_export, write_csv
+from paxflow.sources.csv import ingest_raw_export, read_csv, write_csv
 from paxflow.sources.tables import AIR_TRAFFIC, LISTINGS, read_table
 
 CLEAN_SCHEMA = StructType([StructField(c, LongType(), True) for c in CLEAN_COLUMNS])
@@ -33,10 +33,11 @@ def clean_traffic_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_traffic_export(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """Read a raw traffic export (title-cased headers) into the raw table and store it as Parquet."""
-    raw = read_raw_export(spark, path, AIR_TRAFFIC)
-    raw.write.parquet(f"{out_dir}/air_traffic")
-    return spark.read.parquet(f"{out_dir}/air_traffic")
+    """Read a raw traffic export (title-cased headers) into the raw table and store it as Parquet.
+
+    Fails if any file's header is missing or differs from the expected names.
+    """
+    return ingest_raw_export(spark, path, AIR_TRAFFIC, f"{out_dir}/air_traffic")
 
 
 LISTINGS_CSV_ROUND_TRIP_SQL = "SELECT * FROM listings"

@@ -103,3 +103,60 @@ def write_raw_export(df: DataFrame, path: str) -> None:
     """Write a table as a raw export: title-cased headers, default quoting, NULL as an empty field."""
     renamed = df.select(*[F.col(c).alias(title_header(c)) for c in df.columns])
     renamed.write.options(**_DIALECT).option("nullValue", "").option("emptyValue", '""').csv(path)
+
+
+class HeaderMismatch(ValueError):
+    """A raw export file whose header row is missing or differs from the expected names."""
+
+
+def ingest_raw_export(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    out_path: str,
+    missing: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """Read a raw export into ``schema``'s columns, store it as Parquet at ``out_path`` and return it.
+
+    Files are read without header handling, so header rows are recognised by
+    content (every field equal to its title, ignoring case and surrounding
+    spaces) and dropped.  While the table is written, an observation counts
+    header-like rows and exact headers; unless every file has exactly the
+    expected header, the ingest fails with :class:`HeaderMismatch`.
+    """
+    from pyspark.sql import Observation
+
+    titles = [title_header(f.name) for f in schema.fields]
+    positional = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(titles))])
+    raw = (
+        spark.read.options(**_DIALECT)
+        .option("header", "false")
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("nullValue", "")
+        .schema(positional)
+        .csv(path)
+    )
+    like = F.lit(True)
+    exact = F.lit(True)
+    for i, title in enumerate(titles):
+        c = F.col(f"_c{i}")
+        like = like & F.coalesce(F.lower(F.trim(c)) == F.lit(title.lower()), F.lit(False))
+        exact = exact & F.coalesce(c == F.lit(title), F.lit(False))
+    seen = Observation("export_headers")
+    flagged = raw.withColumn("_header", like).observe(
+        seen, F.count_if(F.col("_header")).alias("like"), F.count_if(exact).alias("exact")
+    )
+    cols = []
+    for i, f in enumerate(schema.fields):
+        c = F.col(f"_c{i}")
+        cols.append(F.when(~c.isin(list(missing)), c).cast(f.dataType).alias(f.name))
+    flagged.where(~F.col("_header")).select(*cols).write.parquet(out_path)
+    counts = seen.get
+    files = len(raw.inputFiles())
+    if counts["like"] != counts["exact"] or counts["exact"] != files:
+        raise HeaderMismatch(
+            f"expected the header {','.join(titles)!r} once in each of {files} files; "
+            f"found {counts['exact']} exact and {counts['like'] - counts['exact']} differing header rows"
+        )
+    return spark.read.parquet(out_path)

@@ -40,3 +40,18 @@ def test_raw_export_rejects_other_headers(spark, tmp_path):
     write_raw_export(df, path)
     with pytest.raises(Exception):
         read_raw_export(spark, path, spark.createDataFrame([], "row_id long, a_b string").schema).collect()
+
+
+def test_ingest_keeps_rows_and_rejects_a_header_in_other_case(spark, tmp_path):
+    from paxflow.sources.csv import HeaderMismatch, ingest_raw_export
+
+    df = spark.createDataFrame([(1, "NA", " x "), (2, "Row Id", "")], "row_id long, a_b string, c string")
+    good = str(tmp_path / "good")
+    write_raw_export(df.repartition(2), good)
+    back = ingest_raw_export(spark, good, df.schema, str(tmp_path / "out1"))
+    assert sorted(back.collect()) == sorted([(1, None, " x "), (2, "Row Id", None)])
+    bad = str(tmp_path / "bad")
+    lower = df.select(*[df[c].alias(c.replace("_", " ")) for c in df.columns])
+    lower.write.option("header", "true").csv(bad)
+    with pytest.raises(HeaderMismatch):
+        ingest_raw_export(spark, bad, df.schema, str(tmp_path / "out2"))
