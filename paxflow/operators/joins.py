@@ -13,8 +13,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the join to Spark.
 
     The check runs a count capped at ``max_rows + 1``.  Use it on lookup tables
-    that were already materialised (codebooks, quotes); beyond the bound Spark
-    plans a shuffle join, with adaptive execution splitting skewed keys.
+    that were already materialised (codebooks, checkpointed aggregates), so
+    the count does not recompute them; beyond the bound Spark plans a shuffle
+    join, with adaptive execution splitting skewed keys.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

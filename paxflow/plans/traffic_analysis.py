@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paxflow.operators.stats import correlation_matrix, count_where, group_extremes, group_stats, stat_bounds
 from paxflow.plans import traffic_sql as sql
 from paxflow.plans.cleaning import CLEAN_COLUMNS, clean_table, valid_traffic
-from paxflow.session import run_dir
+from paxflow.session import run_dir, stored
 from paxflow.sources.tables import read_table
 
 AIRLINE = "operating_airline"
@@ -340,7 +340,9 @@ def passenger_outliers(spark: SparkSession, base_dir: str, k: float = 3.0) -> Da
 
     valid = _valid(spark, base_dir, [AIRLINE, "passenger_count"])
     stats = group_stats(valid, [AIRLINE], "passenger_count").where(F.col("stddev") > 0)
-    stats = broadcast_if_small(stats.select(F.col(AIRLINE).alias("_airline"), "mean", "stddev"))
+    # One row per airline, stored once so the size check does not recompute the scan.
+    stats = stored(stats.select(F.col(AIRLINE).alias("_airline"), "mean", "stddev"))
+    stats = broadcast_if_small(stats)
     joined = valid.join(stats, valid[AIRLINE].eqNullSafe(stats["_airline"]))
     z = (F.col("passenger_count") - F.col("mean")) / F.col("stddev")
     return joined.where(F.abs(z) > F.lit(float(k))).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paxflow.operators.joins import broadcast_if_small
 from paxflow.operators.market import latest_quotes as _latest, threshold_alerts, value_holdings as _value
-from paxflow.session import run_dir
+from paxflow.session import run_dir, stored
 from paxflow.sources.tables import read_table
 
 ALERT_THRESHOLD = 30000.0
@@ -26,8 +26,13 @@ _LATEST_SQL = (
 LATEST_QUOTES_SQL = f"WITH {_LATEST_SQL} SELECT symbol, ts, tick_id, last_price FROM q"
 
 
+def _quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest quotes, stored once (one row per symbol) so the size check and the join share them."""
+    return stored(_latest(read_table(spark, base_dir, "ticks")))
+
+
 def _valued(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _value(read_table(spark, base_dir, "holdings"), _latest(read_table(spark, base_dir, "ticks")))
+    return _value(read_table(spark, base_dir, "holdings"), _quotes(spark, base_dir))
 
 
 def value_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ VALUE_HOLDINGS_SQL = _VALUED_SQL + "SELECT * FROM v"
 def holdings_without_quote(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdings whose symbol, as written, has no quote (NULL symbols included)."""
     holdings = read_table(spark, base_dir, "holdings")
-    quoted = broadcast_if_small(_latest(read_table(spark, base_dir, "ticks")).select("symbol"))
+    quoted = broadcast_if_small(_quotes(spark, base_dir).select("symbol"))
     return holdings.join(quoted, "symbol", "left_anti").select("holder_id", "symbol", "amount")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from paxflow.operators.market import threshold_alerts, value_holdings
-from paxflow.session import run_dir
+from paxflow.session import run_dir, stored
 from paxflow.sources.tables import TICKS, read_table
 from paxflow.streaming.sinks import BatchCommitLog, merge_by_key, run_available, stream_source
 
@@ -61,7 +61,7 @@ class QuoteSink:
             return
         # A reliable checkpoint gives the micro-batch a lineage of its own, so it can sit on
         # several sides of the joins below.
-        changed = changed.checkpoint(eager=True)
+        changed = stored(changed)
         quotes = merge_by_key(self.log.read_latest("quotes", QUOTE_SCHEMA, before=batch_id), changed, ["symbol"])
         tables = {"quotes": quotes}
         if self.holdings is not None:
