@@ -37,3 +37,11 @@ def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(traffic_analysis.terminal_area_passengers(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "operating_airline" not in scan and "adjusted_passenger_count" not in scan
+
+
+def test_holdout_split_is_a_filter_without_exchange(spark):
+    from paxflow.operators.ml import holdout_split
+
+    df = spark.range(5000).withColumnRenamed("id", "row_id")
+    plan = _plan(holdout_split(df, "row_id", 0.2, 100))
+    assert "Exchange" not in plan and "Window" not in plan
