@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# Rows a lookup table may have and still be shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Bytes a lookup table may hold and still be shipped to every executor.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the join to Spark.
+def _width(value: Column, kind: DataType) -> Column:
+    """About how many bytes one value takes."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(value.alias("v")))), F.lit(0))
+    return F.lit(8)
 
-    The check runs a count capped at ``max_rows + 1``.  Use it on lookup tables
-    that were already materialised (codebooks, checkpointed aggregates), so
-    the count does not recompute them; beyond the bound Spark plans a shuffle
-    join, with adaptive execution splitting skewed keys.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows take at most ``max_bytes``, else leave the join to Spark.
+
+    One aggregate over the table adds up the widths of its rows.  Use it on
+    lookup tables that were already materialised (codebooks, checkpointed
+    aggregates), so the check does not recompute them; beyond the bound Spark
+    plans a shuffle join, with adaptive execution splitting skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row = F.lit(16)
+    for field in df.schema.fields:
+        row = row + _width(F.col(f"`{field.name}`"), field.dataType)
+    size = df.agg(F.sum(row.cast("bigint"))).collect()[0][0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
