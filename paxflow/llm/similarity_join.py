@@ -33,6 +33,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 COUNTER_BITS = 18
 # Parts of a set, by hash, whose sizes bound how much two sets can differ.
 PART_BITS = 5
+# Part sizes beyond this count as this much, which can only make two sets look more alike.
+MOST = 127
 # Distinct words whose hashes a worker remembers.
 REMEMBERED = 300_000
 
@@ -89,7 +91,7 @@ def _counters(docs: DataFrame, text_col: str, n: int) -> np.ndarray:
 def _sets(text: Column, n: int, percent: int, counters: np.ndarray) -> Column:
     """Size, identity, part sizes and rare-first prefix of a text's n-gram set."""
 
-    @F.arrow_udf("struct<n:int,set_id:binary,parts:array<int>,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:int,set_id:binary,parts:array<tinyint>,prefix:array<bigint>>")
     def sets(texts: pa.Array) -> pa.Array:
         sizes, ids, parts, prefixes = [], [], [], []
         for text in texts:
@@ -99,12 +101,13 @@ def _sets(text: Column, n: int, percent: int, counters: np.ndarray) -> Column:
             order = np.lexsort((grams, counters[grams >> np.uint64(64 - COUNTER_BITS)]))
             sizes.append(size)
             ids.append(xxhash.xxh3_128_digest(grams.tobytes()))
-            parts.append(np.bincount((grams >> np.uint64(64 - PART_BITS)).astype(int), minlength=1 << PART_BITS))
+            counts = np.bincount((grams >> np.uint64(64 - PART_BITS)).astype(int), minlength=1 << PART_BITS)
+            parts.append(np.minimum(counts, MOST).astype(np.int8))
             prefixes.append(grams[order[:length]].view(np.int64))
         fields = [
             pa.array(sizes, pa.int32()),
             pa.array(ids, pa.binary()),
-            pa.array(parts, pa.list_(pa.int32())),
+            pa.array(parts, pa.list_(pa.int8())),
             pa.array(prefixes, pa.list_(pa.int64())),
         ]
         return pa.StructArray.from_arrays(fields, ["n", "set_id", "parts", "prefix"])
@@ -148,55 +151,52 @@ class _Join:
             "gram", F.struct("pos", "n", "node").alias("m")
         )
         shared = grams.groupBy("gram").agg(F.count("*").alias("sets"), F.min("m").alias("pivot")).where("sets > 1").drop("sets")
-        return written(grams.join(broadcast_if_small(written(shared, "shared-grams")), "gram"), "members")
+        return written(grams.join(shared, "gram"), "members")
+
+    def alike(self, a: str, b: str) -> Column:
+        """Suffix filter: whether the sizes of two sets' parts leave enough in common."""
+        gap = lambda x, y: F.abs(x.cast("int") - y.cast("int"))
+        apart = F.aggregate(F.zip_with(f"{a}.parts", f"{b}.parts", gap), F.lit(0), lambda s, x: s + x)
+        return self.enough((F.col(f"{a}.n") + F.col(f"{b}.n") - apart) / 2, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` that are linked; pairs whose parts differ too much are never loaded."""
-        parts = self.classes.select("node", "n", "parts")
-        side = lambda c: parts.select(F.col("node").alias(c), F.struct("n", "parts").alias(f"s{c}"))
-        apart = F.aggregate(F.zip_with("sa.parts", "sb.parts", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-        most = (F.col("sa.n") + F.col("sb.n") - apart) / 2
-        near = written(
-            pairs.join(side("a"), "a")
-            .join(side("b"), "b")
-            .where(self.enough(most, F.col("sa.n"), F.col("sb.n")))
-            .select("a", "b"),
-            "pairs",
-        )
-        nodes = written(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "nodes")
-        grams = written(
-            self.docs.join(broadcast_if_small(nodes), "doc_id").select("doc_id", _grams(F.col("text"), self.n).alias("grams")), "grams"
-        )
+        """The pairs ``a, b`` that are linked, by their whole sets."""
+        pairs = written(pairs, "pairs")
+        nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "nodes")
+        docs = self.docs.join(broadcast_if_small(nodes), "doc_id")
+        grams = written(docs.select("doc_id", _grams(F.col("text"), self.n).alias("grams")), "grams")
         side = lambda c: grams.select(F.col("doc_id").alias(c), F.col("grams").alias(f"g{c}"))
-        overlap = F.size(F.array_intersect("ga", "gb"))
-        linked = self.enough(overlap, F.size("ga"), F.size("gb"))
-        return written(near.join(side("a"), "a").join(side("b"), "b").where(linked).select("a", "b"), "links")
+        linked = self.enough(F.size(F.array_intersect("ga", "gb")), F.size("ga"), F.size("gb"))
+        return written(pairs.join(side("a"), "a").join(side("b"), "b").where(linked).select("a", "b"), "links")
 
     def links(self) -> DataFrame:
         members = self.members()
         # Step one: each set with the pivot of the rarest n-gram that it shares.
-        first = members.where("m.node <> pivot.node").where(self.possible("m", "pivot")).groupBy("m.node").agg(
-            F.min_by("pivot.node", F.struct("m.pos", "gram")).alias("b")
+        first = (
+            members.where("m.node <> pivot.node")
+            .where(self.possible("m", "pivot"))
+            .groupBy("m.node")
+            .agg(F.min_by("pivot.node", F.struct("m.pos", "gram")).alias("b"))
         )
         near = self.verified(first.select(F.col("node").alias("a"), "b"))
         # Step two: sets that are still apart from an n-gram's pivot, with all that share the n-gram.
         label = components(near)
-        side = lambda c: broadcast_if_small(written(label.select(F.col("node").alias(f"{c}_node"), F.col("component").alias(c)), "labels"))
-        placed = (
-            members.join(side("own"), F.col("m.node") == F.col("own_node"), "left")
-            .join(side("lead"), F.col("pivot.node") == F.col("lead_node"), "left")
-            .select("gram", "m", F.coalesce("own", "m.node").alias("own"), F.coalesce("lead", "pivot.node").alias("lead"))
-        )
-        placed = written(placed, "placed")
-        strays = placed.where("own <> lead").select("gram", F.col("m").alias("x"), F.col("own").alias("x_own"))
-        others = placed.select("gram", F.col("m").alias("y"), F.col("own").alias("y_own"), "lead")
-        once = (F.col("y_own") == F.col("lead")) | (F.col("x.node") < F.col("y.node"))
-        apart = (F.col("x_own") != F.col("y_own")) & once & self.possible("x", "y")
-        pairs = (
-            strays.join(others, (strays["gram"] == others["gram"]) & apart)
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct()
+        own = self.classes.select("node", "parts").join(label, "node", "left")
+        own = written(own.select("node", "parts", F.coalesce("component", "node").alias("own")), "own")
+        lead = own.select(F.col("node").alias("pivot_node"), F.col("own").alias("lead"))
+        placed = written(
+            members.select("gram", "m.*", F.col("pivot.node").alias("pivot_node"))
+            .join(own, "node")
+            .join(lead, "pivot_node")
+            .select("gram", F.struct("pos", "n", "node", "parts", "own", "lead").alias("m")),
+            "placed",
         )
+        strays = placed.where("m.own <> m.lead").select("gram", F.col("m").alias("x"))
+        others = placed.select("gram", F.col("m").alias("y"))
+        once = F.expr("x.own <> y.own and (y.own = y.lead or x.node < y.node)")
+        near_enough = once & self.possible("x", "y") & self.alike("x", "y")
+        pairs = strays.join(others, (strays["gram"] == others["gram"]) & near_enough)
+        pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         return near.unionByName(self.verified(pairs))
 
 
