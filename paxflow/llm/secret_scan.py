@@ -28,6 +28,8 @@ KINDS = (*PATTERNS, "random")
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 # Printable ASCII, by which the chains' tables are indexed.
 FIRST, ALPHABET = 32, 96
+# Weight of a character's overall share against the pairs counted.
+BACKOFF = 10.0
 
 SPAN = "array<struct<start:bigint,rank:int,end:bigint>>"
 
@@ -81,8 +83,8 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from samples ``token, is_secret``.
 
     All samples are counted by Spark.  One number for each pair and label reaches
-    the driver, so the model's size does not depend on the samples.  Unseen pairs
-    count half; without samples every ratio is 0.
+    the driver, so the model's size does not depend on the samples.  Rare pairs
+    lean on how common their second character is; without samples every ratio is 0.
     """
     pairs = samples.where("token is not null and is_secret is not null").select(
         "is_secret", F.explode(_pairs(F.col("token"))).alias("pair")
@@ -90,8 +92,12 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     counts = {(r["is_secret"], r["pair"]): r["n"] for r in pairs.groupBy("is_secret", "pair").agg(F.count("*").alias("n")).collect()}
     chains = {}
     for secret in (True, False):
-        rows = [[counts.get((secret, a * ALPHABET + b), 0) + 0.5 for b in range(ALPHABET)] for a in range(ALPHABET)]
-        chains[secret] = [math.log(n / sum(row)) for row in rows for n in row]
+        rows = [[counts.get((secret, a * ALPHABET + b), 0) for b in range(ALPHABET)] for a in range(ALPHABET)]
+        total = sum(map(sum, rows)) + 0.5 * ALPHABET
+        common = [(sum(column) + 0.5) / total for column in zip(*rows)]
+        chains[secret] = [
+            math.log((n + BACKOFF * share) / (sum(row) + BACKOFF)) for row in rows for n, share in zip(row, common)
+        ]
     return [round(a - b, 4) for a, b in zip(chains[True], chains[False])]
 
 
