@@ -26,7 +26,11 @@ def running_max_before(
     cuts = sorted(set(df.stat.approxQuantile(order_col, probs, 0.001))) if parts > 1 else []
     splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
     keyed = df.withColumn("_key", F.col(order_col).cast("double"))
-    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(keyed).drop("_key")
+    if cuts:
+        ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(keyed).drop("_key")
+    else:
+        # One range, or no rows.
+        ranged = keyed.withColumn("_range", F.lit(0.0)).drop("_key")
     range_max = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior = range_max.select("_range", F.max("_range_max").over(earlier).alias("_prior"))

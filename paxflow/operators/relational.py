@@ -50,20 +50,20 @@ def smallest_keys(df: DataFrame, key: str, n: int) -> DataFrame:
 
     Copies of a record share its key, so the ``n`` smallest rows may hold fewer
     than ``n`` records.  Rather than de-duplicating the whole table, the cut-off
-    key is found with top-k scans (no shuffle; each returns at most ``k`` keys
-    to the driver), doubling ``k`` until ``n`` distinct keys are seen.  Only
-    rows at or below the cut-off are then de-duplicated.
+    key is found with top-k scans (no shuffle).  Each returns at most ``n`` keys
+    to the driver, however many copies a record has, and the next goes on after
+    the largest key seen.  Only rows at or below the cut-off are then de-duplicated.
     """
     if n <= 0:
         return df.limit(0)
     keys = df.select(key).where(F.col(key).isNotNull())
-    k = n
-    while True:
-        top = [r[0] for r in keys.orderBy(key).limit(k).collect()]
-        distinct = sorted(set(top))
-        if len(distinct) >= n or len(top) < k:
+    distinct: list = []
+    while len(distinct) < n:
+        later = keys.where(F.col(key) > F.lit(distinct[-1])) if distinct else keys
+        top = [r[0] for r in later.orderBy(key).limit(n).collect()]
+        distinct += sorted(set(top))
+        if len(top) < n:
             break
-        k *= 2
     if not distinct:
         return df.limit(0)
     cutoff = distinct[min(n, len(distinct)) - 1]

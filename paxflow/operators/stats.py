@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from paxflow.session import stored
+
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: ``rows`` (non-NULL values), ``mean`` and sample ``stddev`` (NULL for one row).
@@ -69,6 +71,9 @@ def group_extremes(stats: DataFrame, key: str, stat_cols: Sequence[str], ties: s
     """
     if ties not in ("first", "all"):
         raise ValueError("ties must be 'first' or 'all'")
+    if ties == "all":
+        # Computed anew, a deviation may differ in its last digit and miss the bound found before.
+        stats = stored(stats)
     parts = []
     for c in stat_cols:
         present = stats.where(F.col(c).isNotNull())

@@ -169,7 +169,7 @@ def encode_valid(valid: DataFrame, airline_book: DataFrame) -> DataFrame:
 
 def clean_table(raw: DataFrame) -> DataFrame:
     """The clean table as a lazy plan (nothing written)."""
-    return encode_valid(valid_traffic(raw), airline_codebook(raw))
+    return encode_valid(valid_traffic(raw, CLEAN_COLUMNS), airline_codebook(raw))
 
 
 def decode_clean(clean: DataFrame, codebooks: DataFrame) -> DataFrame:
@@ -182,14 +182,6 @@ def decode_clean(clean: DataFrame, codebooks: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
-def decode_clean_fixed(clean: DataFrame, airline_book: DataFrame) -> DataFrame:
-    """Decode with the fixed lists as array lookups (no join) and one join for airlines."""
-    out = decode(clean, "operating_airline", airline_book.select("label", "code"))
-    for column, labels in FIXED_LABELS.items():
-        out = decode_fixed(out, column, labels)
-    return out.select(*CLEAN_COLUMNS)
-
-
 # --- the job -------------------------------------------------------------------
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
@@ -388,7 +380,8 @@ def rows_for_airline(spark: SparkSession, base_dir: str, airline: str = "Coastal
     book = airline_codebook(raw)
     from paxflow.operators.relational import filter_equals
 
-    clean = encode_valid(valid_traffic(raw), book)
+    wanted = raw.where(F.col("operating_airline").eqNullSafe(F.lit(airline)))
+    clean = encode_valid(valid_traffic(wanted, CLEAN_COLUMNS), book)
     return filter_equals(clean, "operating_airline", airline, book.select("label", "code"))
 
 
@@ -423,7 +416,7 @@ def decode_clean_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "air_traffic")
     book = airline_codebook(raw)
     traffic_codebooks(spark, book).write.parquet(out)
-    return decode_clean(encode_valid(valid_traffic(raw), book), spark.read.parquet(out))
+    return decode_clean(encode_valid(valid_traffic(raw, CLEAN_COLUMNS), book), spark.read.parquet(out))
 
 
 DECODE_CLEAN_TRAFFIC_SQL = (

@@ -67,11 +67,11 @@ def available_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings still for sale after settling every purchase request."""
     listings = read_table(spark, base_dir, "listings")
     settled = settle_purchases(_requests(spark, base_dir), listings)
-    return _available(listings, settled)
+    return _available(listings, settled).select("listing_id", "title", "price", "seller_id", "created_at")
 
 
 AVAILABLE_LISTINGS_SQL = (
-    _SETTLE_SQL + "SELECT * FROM listings WHERE listing_id NOT IN (SELECT listing_id FROM s WHERE status = 'accepted')"
+    _SETTLE_SQL + "SELECT listing_id, title, price, seller_id, created_at FROM listings WHERE listing_id NOT IN (SELECT listing_id FROM s WHERE status = 'accepted')"
 )
 
 

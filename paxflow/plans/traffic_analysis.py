@@ -201,6 +201,38 @@ MONTHLY_AIRLINE_PASSENGERS_SQL = (
 )
 
 
+def airline_load_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How full each airline's flights were per month, and how many passengers each flight carried.
+
+    Flights, seats and passengers are summed over records whose capacity is
+    known; ``records`` and ``covered_records`` tell how many those are.
+    """
+    valid = _valid(spark, base_dir, ["activity_period", AIRLINE, "passenger_count"])
+    capacity = read_table(spark, base_dir, "flight_capacity").where("flights is not null and seats is not null").distinct()
+    covered = F.col("seats").isNotNull()
+    total = lambda c: F.coalesce(F.sum(F.when(covered, F.col(c))), F.lit(0)).cast("bigint")
+    sums = valid.join(capacity, "row_id", "left").groupBy("activity_period", AIRLINE).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("seats").alias("covered_records"),
+        total("flights").alias("flights"),
+        total("seats").alias("seats"),
+        total("passenger_count").alias("passengers"),
+    )
+    per = lambda c: F.when(F.col(c) != 0, F.col("passengers") / F.col(c))
+    return sums.withColumns({"load_factor": per("seats"), "passengers_per_flight": per("flights")})
+
+
+AIRLINE_LOAD_FACTORS_SQL = (
+    f"WITH {sql.VALID_CTE}, capacity AS (SELECT DISTINCT * FROM flight_capacity), sums AS ("
+    "SELECT activity_period, operating_airline, count(*) AS records, count(c.row_id) AS covered_records, "
+    "CAST(coalesce(sum(c.flights), 0) AS BIGINT) AS flights, CAST(coalesce(sum(c.seats), 0) AS BIGINT) AS seats, "
+    "CAST(coalesce(sum(CASE WHEN c.row_id IS NOT NULL THEN passenger_count END), 0) AS BIGINT) AS passengers "
+    "FROM valid v LEFT JOIN capacity c ON v.row_id = c.row_id AND c.flights IS NOT NULL AND c.seats IS NOT NULL "
+    "GROUP BY activity_period, operating_airline) "
+    "SELECT *, passengers / nullif(seats, 0) AS load_factor, passengers / nullif(flights, 0) AS passengers_per_flight FROM sums"
+)
+
+
 def region_year_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passengers per year, domestic/international summary and world region."""
     valid = _valid(spark, base_dir, ["year", "geo_summary", "geo_region", "passenger_count"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from paxflow.operators.ids import assign_ids
+from paxflow.session import stored
 
 Fetcher = Callable[[list[str]], pd.DataFrame]
 
@@ -50,7 +51,8 @@ def append_fetched_ticks(ticks: DataFrame, fetched: DataFrame) -> DataFrame:
     stamped = fetched.where(F.col("last_price").isNotNull()).select(
         "symbol", now.alias("ts"), "last_price", now.alias("received_at")
     )
-    numbered = assign_ids(stamped, ["symbol"], id_col="tick_id", start=int(top) + 1)
+    # Numbering reads its input twice; stored, each price is fetched once.
+    numbered = assign_ids(stored(stamped), ["symbol"], id_col="tick_id", start=int(top) + 1)
     return ticks.unionByName(numbered.select(*ticks.columns))
 
 

@@ -41,6 +41,12 @@ AIR_TRAFFIC = _schema(
     ("month", StringType()),
 )
 
+FLIGHT_CAPACITY = _schema(
+    ("row_id", LongType()),
+    ("flights", LongType()),
+    ("seats", LongType()),
+)
+
 MARKET_USERS = _schema(
     ("user_id", LongType()),
     ("username", StringType()),
@@ -79,6 +85,7 @@ HOLDINGS = _schema(
 
 SCHEMAS = {
     "air_traffic": AIR_TRAFFIC,
+    "flight_capacity": FLIGHT_CAPACITY,
     "market_users": MARKET_USERS,
     "listings": LISTINGS,
     "purchase_requests": PURCHASE_REQUESTS,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("air_traffic", "market_users", "listings", "purchase_requests", "ticks", "holdings")
+TABLES = ("air_traffic", "flight_capacity", "market_users", "listings", "purchase_requests", "ticks", "holdings")
 
 
 def run_sql(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

@@ -8,6 +8,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from paxflow.operators.encoding import decode, encode_fixed, encode_learned, extend_codebook, fit_codebook
 from paxflow.operators.ids import append_records, assign_ids
+from paxflow.operators.ml import with_holdout
+from paxflow.operators.ordered import running_max_before
 from paxflow.operators.quality import mismatch_counts, null_counts
 from paxflow.operators.relational import drop_columns, preview
 from paxflow.operators.stats import correlation_matrix, group_extremes, group_stats
@@ -194,3 +196,23 @@ def test_preview_with_many_copies_and_short_tables(spark):
     assert [r["row_id"] for r in preview(df, 3).collect()] == [0, 1, 2]
     assert [r["row_id"] for r in preview(df, 100).collect()] == [0, 1, 2, 3, 4, 5]
     assert preview(df, 0).count() == 0
+
+
+def test_preview_reads_few_keys_however_many_copies(spark):
+    df = spark.range(100_000).selectExpr("1L as row_id", "'a' as x").unionByName(
+        spark.createDataFrame([(2, "b"), (3, "c"), (4, "d")], "row_id bigint, x string")
+    )
+    assert [tuple(r) for r in preview(df, 3).collect()] == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_running_maximum_over_one_range_or_no_rows(spark):
+    df = spark.createDataFrame([(1, 5), (2, 3), (3, 9)], "k bigint, v bigint")
+    got = running_max_before(df, "k", "v", "m", num_ranges=1).collect()
+    assert sorted((r["k"], r["m"]) for r in got) == [(1, None), (2, 5), (3, 5)]
+    assert running_max_before(df.limit(0), "k", "v", "m").count() == 0
+
+
+def test_holdout_is_a_column_and_needs_no_join(spark):
+    marked = with_holdout(spark.range(100).withColumnRenamed("id", "row_id"), "row_id", 0.2, 1)
+    assert marked.where("is_test").count() == 20
+    assert "Join" not in marked._jdf.queryExecution().toString()
