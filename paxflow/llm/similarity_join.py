@@ -32,7 +32,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Counters by which n-grams are ordered: n-grams of many documents stand out in theirs.
 COUNTER_BITS = 18
 # Parts of a set, by hash, whose sizes bound how much two sets can differ.
-PART_BITS = 5
+PART_BITS = 6
 # Part sizes beyond this count as this much, which can only make two sets look more alike.
 MOST = 127
 # Distinct words whose hashes a worker remembers.
@@ -147,11 +147,11 @@ class _Join:
 
     def members(self) -> DataFrame:
         """Prefix n-grams that several sets share: ``gram, m`` (node, size, position) and ``pivot``, the like."""
-        grams = self.classes.select("node", "n", F.posexplode("prefix").alias("pos", "gram")).select(
-            "gram", F.struct("pos", "n", "node").alias("m")
-        )
-        shared = grams.groupBy("gram").agg(F.count("*").alias("sets"), F.min("m").alias("pivot")).where("sets > 1").drop("sets")
-        return written(grams.join(shared, "gram"), "members")
+        grams = self.classes.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
+        # Most n-grams are found in one set only and go no further than this join.
+        common = grams.groupBy("gram").count().where("count > 1").select("gram")
+        shared = written(grams.join(common, "gram").select("gram", F.struct("pos", "n", "node").alias("m")), "shared-grams")
+        return written(shared.join(shared.groupBy("gram").agg(F.min("m").alias("pivot")), "gram"), "members")
 
     def alike(self, a: str, b: str) -> Column:
         """Suffix filter: whether the sizes of two sets' parts leave enough in common."""
