@@ -129,12 +129,20 @@ class _Join:
     def __init__(self, docs: DataFrame, n: int, percent: int):
         self.docs, self.n, self.percent = docs, n, percent
         counters = _counters(docs, "text", n)
-        self.found = written(docs.select("doc_id", _sets(F.col("text"), n, percent, counters).alias("s")).select("doc_id", "s.*"), "sets")
-        # Equal sets go on as one, under their smallest document.
-        same = self.found.where("n > 0 and doc_id is not null").groupBy("set_id")
-        self.classes = written(
-            same.agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n", "parts", "prefix")]), "classes"
+        sets = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _sets(F.col("text"), n, percent, counters).alias("s"))
+        self.found = written(sets.select("row", "doc_id", "s.*"), "sets")
+        # Equal sets go on as one, under their smallest document.  Only their identities are
+        # shuffled: the rows that repeat a set are left out where the sets are read.
+        sets = self.found.where("n > 0 and doc_id is not null")
+        first = F.min(F.struct("doc_id", "row"))
+        self.firsts = written(
+            sets.groupBy("set_id").agg(first.alias("first"), F.count("*").alias("copies"))
+            .select("set_id", F.col("first.doc_id").alias("node"), F.col("first.row").alias("first_row"), "copies"),
+            "distinct-sets",
         )
+        copied = broadcast_if_small(self.firsts.where("copies > 1").select("set_id", "first_row"))
+        again = written(sets.select("set_id", "row").join(copied, "set_id").where("row <> first_row").select("row"), "repeated-sets")
+        self.classes = sets.join(broadcast_if_small(again), "row", "left_anti").withColumnRenamed("doc_id", "node")
 
     def enough(self, overlap: Column, a: Column, b: Column) -> Column:
         """Whether sets of sizes ``a`` and ``b`` with this overlap are linked."""
@@ -149,8 +157,9 @@ class _Join:
         """Prefix n-grams that several sets share: ``gram, m`` (node, size, position) and ``pivot``, the like."""
         grams = self.classes.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
         # Most n-grams are found in one set only and go no further than this join.
-        common = grams.groupBy("gram").count().where("count > 1").select("gram")
-        shared = written(grams.join(common, "gram").select("gram", F.struct("pos", "n", "node").alias("m")), "shared-grams")
+        common = written(grams.groupBy("gram").count().where("count > 1").select("gram"), "common-grams")
+        shared = grams.join(broadcast_if_small(common), "gram").select("gram", F.struct("pos", "n", "node").alias("m"))
+        shared = written(shared, "shared-grams")
         return written(shared.join(shared.groupBy("gram").agg(F.min("m").alias("pivot")), "gram"), "members")
 
     def alike(self, a: str, b: str) -> Column:
@@ -159,15 +168,26 @@ class _Join:
         apart = F.aggregate(F.zip_with(f"{a}.parts", f"{b}.parts", gap), F.lit(0), lambda s, x: s + x)
         return self.enough((F.col(f"{a}.n") + F.col(f"{b}.n") - apart) / 2, F.col(f"{a}.n"), F.col(f"{b}.n"))
 
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` that pass the suffix filter."""
+        pairs = broadcast_if_small(written(pairs, "first-pairs"))
+        side = lambda c: self.classes.select(F.col("node").alias(c), F.struct("n", "parts").alias(f"s{c}"))
+        half = broadcast_if_small(written(side("a").join(pairs, "a"), "half-pairs"))
+        return side("b").join(half, "b").where(self.alike("sa", "sb")).select("a", "b")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` that are linked, by their whole sets."""
         pairs = written(pairs, "pairs")
-        nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "nodes")
-        docs = self.docs.join(broadcast_if_small(nodes), "doc_id")
-        grams = written(docs.select("doc_id", _grams(F.col("text"), self.n).alias("grams")), "grams")
-        side = lambda c: grams.select(F.col("doc_id").alias(c), F.col("grams").alias(f"g{c}"))
+
+        def side(c: str) -> DataFrame:
+            nodes = written(pairs.select(F.col(c).alias("doc_id")).distinct(), f"nodes-{c}")
+            docs = self.docs.join(broadcast_if_small(nodes), "doc_id", "left_semi")
+            return docs.select(F.col("doc_id").alias(c), _grams(F.col("text"), self.n).alias(f"g{c}"))
+
+        # Sets are sent once: those of ``a`` to where those of ``b`` go.
         linked = self.enough(F.size(F.array_intersect("ga", "gb")), F.size("ga"), F.size("gb"))
-        return written(pairs.join(side("a"), "a").join(side("b"), "b").where(linked).select("a", "b"), "links")
+        sent = side("a").join(broadcast_if_small(pairs), "a")
+        return written(sent.join(side("b"), "b").where(linked).select("a", "b"), "links")
 
     def links(self) -> DataFrame:
         members = self.members()
@@ -178,21 +198,28 @@ class _Join:
             .groupBy("m.node")
             .agg(F.min_by("pivot.node", F.struct("m.pos", "gram")).alias("b"))
         )
-        near = self.verified(first.select(F.col("node").alias("a"), "b"))
+        near = self.verified(self.plausible(first.select(F.col("node").alias("a"), "b")))
         # Step two: sets that are still apart from an n-gram's pivot, with all that share the n-gram.
-        label = components(near)
-        own = self.classes.select("node", "parts").join(label, "node", "left")
-        own = written(own.select("node", "parts", F.coalesce("component", "node").alias("own")), "own")
-        lead = own.select(F.col("node").alias("pivot_node"), F.col("own").alias("lead"))
-        placed = written(
+        label = broadcast_if_small(written(components(near), "near-groups"))
+        own = label.select("node", F.col("component").alias("own"))
+        lead = label.select(F.col("node").alias("pivot_node"), F.col("component").alias("lead"))
+        placed = (
             members.select("gram", "m.*", F.col("pivot.node").alias("pivot_node"))
-            .join(own, "node")
-            .join(lead, "pivot_node")
-            .select("gram", F.struct("pos", "n", "node", "parts", "own", "lead").alias("m")),
-            "placed",
+            .join(own, "node", "left")
+            .join(lead, "pivot_node", "left")
+            .withColumn("own", F.coalesce("own", "node"))
+            .withColumn("lead", F.coalesce("lead", "pivot_node"))
+            .drop("pivot_node")
         )
-        strays = placed.where("m.own <> m.lead").select("gram", F.col("m").alias("x"))
-        others = placed.select("gram", F.col("m").alias("y"))
+        placed = written(placed, "placed")
+        # N-grams whose sets are all in their pivot's group have nothing left to compare.
+        open_grams = broadcast_if_small(written(placed.where("own <> lead").select("gram").distinct(), "open-grams"))
+        left = written(placed.join(open_grams, "gram", "left_semi"), "left-to-pair")
+        nodes = broadcast_if_small(written(left.select("node").distinct(), "nodes-to-pair"))
+        parts = broadcast_if_small(written(self.classes.join(nodes, "node", "left_semi").select("node", "parts"), "parts"))
+        left = left.join(parts, "node").select("gram", F.struct("pos", "n", "node", "parts", "own", "lead").alias("m"))
+        strays = left.where("m.own <> m.lead").select("gram", F.col("m").alias("x"))
+        others = left.select("gram", F.col("m").alias("y"))
         once = F.expr("x.own <> y.own and (y.own = y.lead or x.node < y.node)")
         near_enough = once & self.possible("x", "y") & self.alike("x", "y")
         pairs = strays.join(others, (strays["gram"] == others["gram"]) & near_enough)
@@ -212,7 +239,7 @@ def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str
     """
     join = _Join(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), n, percent)
     label = components(join.links())
-    nodes = join.classes.select("set_id", "node").join(label, "node", "left")
+    nodes = join.firsts.select("set_id", "node").join(label, "node", "left")
     placed = broadcast_if_small(written(nodes.select("set_id", F.coalesce("component", "node").alias("component_id")), "placed-sets"))
     return join.found.join(placed, "set_id", "left").select(
         "doc_id",
