@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paxflow.operators.joins import broadcast_if_small
@@ -84,3 +84,36 @@ def holding_value_alerts(spark: SparkSession, base_dir: str, threshold: float =
 
 
 HOLDING_VALUE_ALERTS_SQL = _VALUED_SQL + "SELECT * FROM v WHERE value < 30000"
+
+
+def daily_price_moves(ticks: DataFrame) -> DataFrame:
+    """``symbol, day, previous_price, price`` for every UTC day with quotes but a symbol's first.
+
+    The price of a day is its last one; days without quotes keep the price
+    before, so between the days listed nothing changes.
+    """
+    day = F.expr("date_add(date'1970-01-01', cast(floor(unix_seconds(ts) / 86400) as int))")
+    quoted = ticks.where(F.col("last_price").isNotNull()).groupBy("symbol", day.alias("day"))
+    closes = quoted.agg(F.max_by("last_price", F.struct("ts", "tick_id")).alias("price"))
+    # One row per symbol and day reaches the window, however many ticks there are.
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("day"))
+    return closes.withColumn("previous_price", before).where(F.col("previous_price").isNotNull())
+
+
+def holding_fall_alerts(spark: SparkSession, base_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Write and return every day on which a holding's value fell below the threshold."""
+    out = run_dir(spark, "holding_fall_alerts")
+    moves = broadcast_if_small(stored(daily_price_moves(read_table(spark, base_dir, "ticks"))))
+    value, previous = F.col("amount") * F.col("price"), F.col("amount") * F.col("previous_price")
+    fallen = read_table(spark, base_dir, "holdings").join(moves, "symbol").where((value < threshold) & (previous >= threshold))
+    fallen.select("holder_id", "day", "symbol", previous.alias("previous_value"), value.alias("value")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+HOLDING_FALL_ALERTS_SQL = (
+    "WITH d AS (SELECT symbol, CAST(ts AS DATE) AS day, arg_max(last_price, (ts, tick_id)) AS price FROM ticks "
+    "WHERE last_price IS NOT NULL GROUP BY 1, 2), "
+    "m AS (SELECT *, lag(price) OVER (PARTITION BY symbol ORDER BY day) AS before FROM d) "
+    "SELECT holder_id, day, symbol, amount * before AS previous_value, amount * price AS value "
+    "FROM holdings JOIN m USING (symbol) WHERE amount * price < 30000 AND amount * before >= 30000"
+)

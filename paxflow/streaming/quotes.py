@@ -27,6 +27,8 @@ QUOTE_SCHEMA = StructType(
         StructField("last_price", DoubleType(), True),
     ]
 )
+# What orders the quotes of a symbol, and the price.
+QUOTE_ORDER = StructType(QUOTE_SCHEMA.fields[1:])
 ALERT_SCHEMA = StructType(
     [
         StructField("holder_id", LongType(), True),
@@ -100,3 +102,78 @@ def stream_holding_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     holdings = read_table(spark, base_dir, "holdings")
     sink = run_quote_stream(spark, stream_source(base_dir, "ticks"), run_dir(spark, "stream_holding_alerts"), holdings)
     return sink.alerts()
+
+
+BAR_PARTS = StructType(
+    [
+        StructField("symbol", StringType(), True),
+        StructField("hour_start", TimestampType(), True),
+        StructField("first", QUOTE_ORDER, True),
+        StructField("last", QUOTE_ORDER, True),
+        StructField("high", DoubleType(), True),
+        StructField("low", DoubleType(), True),
+        StructField("ticks", LongType(), True),
+    ]
+)
+
+
+class BarSink:
+    """foreachBatch handler that keeps each micro-batch's share of the hourly bars.
+
+    Nothing written is read or changed by later batches; a late tick adds a share
+    to its own hour.  :meth:`bars` puts the shares together.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.log = BatchCommitLog(spark, out_dir)
+
+    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+        quote = F.struct("ts", "tick_id", "last_price")
+        shares = ticks.groupBy("symbol", hour.alias("hour_start")).agg(
+            F.min(quote).alias("first"),
+            F.max(quote).alias("last"),
+            F.max("last_price").alias("high"),
+            F.min("last_price").alias("low"),
+            F.count("*").alias("ticks"),
+        )
+        self.log.commit(batch_id, {"bars": shares})
+
+    def bars(self) -> DataFrame:
+        """Opening, highest, lowest and closing price and number of ticks per symbol and UTC hour."""
+        shares = self.log.read_all("bars", BAR_PARTS).groupBy("symbol", "hour_start")
+        return shares.agg(
+            F.min("first")["last_price"].alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max("last")["last_price"].alias("close"),
+            F.sum("ticks").alias("ticks"),
+        )
+
+
+def run_bar_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> BarSink:
+    """Add all ticks available under ``source`` to the hourly bars; resumable from ``<out_dir>/_checkpoint``.
+
+    Each ``tick_id`` counts once, however late or often it arrives.
+    """
+    sink = BarSink(spark, out_dir)
+    reader = spark.readStream.schema(TICKS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    ticks = reader.parquet(source).where(F.col("last_price").isNotNull()).dropDuplicates(["tick_id"])
+    run_available(ticks.writeStream.foreachBatch(sink), f"{out_dir}/_checkpoint")
+    return sink
+
+
+def stream_quote_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the hourly price bars of the ticks table read as a stream."""
+    out = run_dir(spark, "stream_quote_bars")
+    run_bar_stream(spark, stream_source(base_dir, "ticks"), out).bars().write.parquet(f"{out}/current")
+    return spark.read.parquet(f"{out}/current")
+
+
+STREAM_QUOTE_BARS_SQL = (
+    "SELECT symbol, date_trunc('hour', ts) AS hour_start, arg_min(last_price, (ts, tick_id)) AS open, max(last_price) AS high, "
+    "min(last_price) AS low, arg_max(last_price, (ts, tick_id)) AS close, CAST(count(*) AS BIGINT) AS ticks "
+    "FROM (SELECT DISTINCT * FROM ticks WHERE last_price IS NOT NULL) GROUP BY 1, 2"
+)

@@ -10,7 +10,7 @@ from paxflow.operators.market import latest_quotes, settle_purchases, threshold_
 from paxflow.operators.quality import mismatch_counts
 from paxflow.plans.cleaning import MISMATCH_PAIRS, clean_table, quarantine, traffic_records
 from paxflow.sources.tables import read_table
-from paxflow.streaming.quotes import run_quote_stream
+from paxflow.streaming.quotes import BarSink, run_bar_stream, run_quote_stream, stream_quote_bars
 from paxflow.streaming.settlement import run_settlement_stream
 from paxflow.streaming.sinks import BatchCommitLog
 from paxflow.streaming.traffic import CleanTrafficSink, run_clean_traffic_stream, run_traffic_audit_stream
@@ -88,6 +88,21 @@ def test_quote_stream_with_late_and_repeated_ticks(spark, small, tmp_path):
     assert _rows(sink.alerts()) == _rows(expected)
 
 
+def test_price_bars_with_late_ticks_and_a_stop_inside_a_batch(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(_StopAfterData, "stopped", False)
+    ticks = read_table(spark, small, "ticks")
+    source = _chunked(ticks.unionByName(ticks.where("tick_id % 3 = 0")), [F.hash("tick_id") % 50, F.rand(1)], 3, str(tmp_path / "src"))
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as patch:
+        patch.setattr("paxflow.streaming.quotes.BatchCommitLog", _StopAfterData)
+        with pytest.raises(Exception):
+            run_bar_stream(spark, source, out, files_per_batch=1)
+    sink = run_bar_stream(spark, source, out, files_per_batch=1)
+    assert len(sink.log.committed()) == 3
+    assert _rows(sink.bars()) == _rows(stream_quote_bars(spark, small))
+    assert _rows(BarSink(spark, out).bars()) == _rows(sink.bars())
+
+
 def test_settlement_stream_equals_batch_settlement(spark, small, tmp_path):
     requests = read_table(spark, small, "purchase_requests")
     listings = read_table(spark, small, "listings")
