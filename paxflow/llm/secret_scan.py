@@ -26,6 +26,32 @@ PATTERNS = {
 KINDS = (*PATTERNS, "random")
 # Runs of characters that credentials are made of, long enough to judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+# What credentials are drawn from: hexadecimal digits, letters of one or both cases with digits, base64.
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+KEY_ALPHABETS = (
+    DIGITS + "abcdef",
+    DIGITS + UPPER,
+    DIGITS + LOWER,
+    DIGITS + UPPER + LOWER,
+    DIGITS + UPPER + LOWER + "+/",
+    DIGITS + UPPER + LOWER + "-_",
+)
+# What identifiers, paths and ruled headings are made of.
+NAME_WORDS = """
+    add all and by count for from get has id in is key name new no of on set size time to type with
+    account address archive backup balance buffer business category client company configuration content country
+    customer database default description development directory document download education environment example
+    experience function government group header history image index information international language library
+    management message number office order package page password payment picture position private process product
+    profile program project public quality question reader record report request research resource response schedule
+    section security server service session software standard station status storage summary support system table
+    template terminal total traffic university update upload user value version video website window
+""".split()
+SEPARATORS = ("", "", "_", "-", "/", "=", "-----", "_____", "=====")
+# Strings made for each label.
+SAMPLES = 3000
+# Parts that are all letters or all digits, between separators.
+ORDINARY = r"^[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$"
 # Printable ASCII, by which the chains' tables are indexed.
 FIRST, ALPHABET = 32, 96
 # Weight of a character's overall share against the pairs counted.
@@ -79,17 +105,28 @@ def _pairs(token: Column) -> Column:
     )
 
 
-def fit_ratios(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each character pair, from samples ``token, is_secret``.
-
-    All samples are counted by Spark.  One number for each pair and label reaches
-    the driver, so the model's size does not depend on the samples.  Rare pairs
-    lean on how common their second character is; without samples every ratio is 0.
-    """
+def _pair_counts(samples: DataFrame) -> dict[tuple[bool, int], float]:
+    """How often each character pair occurs under each label; all samples are counted by Spark."""
     pairs = samples.where("token is not null and is_secret is not null").select(
         "is_secret", F.explode(_pairs(F.col("token"))).alias("pair")
     )
-    counts = {(r["is_secret"], r["pair"]): r["n"] for r in pairs.groupBy("is_secret", "pair").agg(F.count("*").alias("n")).collect()}
+    return {(r["is_secret"], r["pair"]): r["n"] for r in pairs.groupBy("is_secret", "pair").agg(F.count("*").alias("n")).collect()}
+
+
+def fit_ratios(samples: DataFrame, corpus: DataFrame | None = None) -> list[float]:
+    """Log-likelihood ratio of each character pair, from samples ``token, is_secret``.
+
+    ``corpus`` has more samples, which count at most as much as the first ones
+    together, so that the ratios do not drift as a corpus grows.  One number for
+    each pair and label reaches the driver.  Rare pairs lean on how common their
+    second character is; without samples every ratio is 0.
+    """
+    counts = _pair_counts(samples)
+    if corpus is not None:
+        more = _pair_counts(corpus)
+        weight = min(1.0, sum(counts.values()) / max(1, sum(more.values())))
+        for key, n in more.items():
+            counts[key] = counts.get(key, 0) + weight * n
     chains = {}
     for secret in (True, False):
         rows = [[counts.get((secret, a * ALPHABET + b), 0) for b in range(ALPHABET)] for a in range(ALPHABET)]
@@ -101,18 +138,46 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     return [round(a - b, 4) for a, b in zip(chains[True], chains[False])]
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Samples for :func:`fit_ratios` out of a corpus: long strings, secret where a pattern names them.
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """A fixed table ``token, is_secret`` of made strings for :func:`fit_ratios`.
 
-    A string without digits is taken for an ordinary word or identifier.  Other
-    strings have no label and are left out.
+    Secrets are 32 random characters of one of ``KEY_ALPHABETS``.  The others are
+    four words or numbers in lower, upper or title case, each after a separator.
+    Every choice is a hash of the row's number, so the table is always the same.
+    """
+    hashed = lambda count, *seed: F.pmod(F.xxhash64("id", *seed), F.lit(count)).cast("int")
+    among = lambda values, *seed: F.get(F.array(*map(F.lit, values)), hashed(len(values), *seed))
+    places = lambda count: F.sequence(F.lit(1), F.lit(count))
+    letters = among(KEY_ALPHABETS, F.lit("alphabet"))
+    key = F.transform(places(32), lambda i: F.substr(letters, hashed(F.length(letters), i) + 1, F.lit(1)))
+    case = hashed(6, F.lit("case"))
+
+    def part(i: Column) -> Column:
+        word = among(NAME_WORDS, F.lit("word"), i)
+        word = F.when(case == 0, F.upper(word)).when(case < 4, F.initcap(word)).otherwise(word)
+        number = hashed(10_000, F.lit("number"), i).cast("string")
+        return F.concat(among(SEPARATORS, F.lit("separator")), F.when(hashed(5, F.lit("kind"), i) == 0, number).otherwise(word))
+
+    made = lambda pieces, secret: spark.range(SAMPLES).select(F.array_join(pieces, "").alias("token"), F.lit(secret).alias("is_secret"))
+    return made(key, True).unionByName(made(F.transform(places(4), part), False))
+
+
+def ordinary_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Samples for :func:`fit_ratios` out of a corpus: its long strings of plain words and numbers.
+
+    They teach the corpus's languages.  Strings that a pattern names, and those
+    that mix letters and digits, are left out.
     """
     found = docs.select(
         F.explode(F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(CANDIDATE), F.lit(0))).alias("token")
     )
     named = F.col("token").rlike(f"^({PATTERNS['access'][0]}|{PATTERNS['hex'][0]})$")
-    label = F.when(named, True).when(~F.col("token").rlike("[0-9]"), False)
-    return found.select("token", label.alias("is_secret")).where("is_secret is not null")
+    return found.where(F.col("token").rlike(ORDINARY) & ~named).select("token", F.lit(False).alias("is_secret"))
+
+
+def corpus_ratios(docs: DataFrame, text_col: str = "text") -> list[float]:
+    """The ratios for scanning a corpus: from the made samples and the corpus's own ordinary strings."""
+    return fit_ratios(labelled_samples(docs.sparkSession), ordinary_strings(docs, text_col))
 
 
 def random_spans(text: Column, ratios: list[float], limit: float) -> Column:
@@ -161,7 +226,7 @@ def _listed(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how many credentials each pattern finds, and where all of them stand."""
     docs = read_texts(spark, base_dir, "documents").select("doc_id", "text")
-    found = secrets(docs, fit_ratios(labelled_strings(docs)))
+    found = secrets(docs, corpus_ratios(docs))
     return found.select(
         "doc.doc_id",
         *[F.size(k).cast("bigint").alias(f"n_{k}") for k in PATTERNS],
