@@ -21,6 +21,10 @@ from paxflow.operators.joins import broadcast_if_small
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 DIMS = 5
+# Documents that a group's own estimate takes: ten for each dimension.
+LEAST_GROUP = 10 * DIMS
+# Fewest documents for any estimate: the more typical half of them must still span all dimensions.
+LEAST_DOCS = 2 * DIMS + 2
 # Median of the chi-squared distribution with five degrees of freedom: makes distances comparable to it.
 CHI2_MEDIAN = 4.3515
 # Standard deviation below which no statistic is held to be more regular, in transformed units.
@@ -179,7 +183,7 @@ def judged_documents(
     lang_col: str = "lang",
     source_col: str = "source",
     limit: float = 80.0,
-    least_group: int = 200,
+    least_group: int = LEAST_GROUP,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """``doc``, the five statistics, ``base_failed``, ``distance`` and ``kept`` for every row of ``docs``.
@@ -189,8 +193,9 @@ def judged_documents(
     squared distance exceeds ``limit``.  Only documents that pass the fixed
     rules shape the estimates.  Groups of language and source with fewer than
     ``least_group`` of them are judged together as one group; where even that is
-    smaller, the distance is NULL and the fixed rules decide.  NULL texts count
-    as empty, NULL languages and sources as groups of their own.  ``doc`` holds
+    smaller, they are judged by an estimate over all documents.  Only a table with
+    fewer than ``LEAST_DOCS`` such documents allows no estimate: the distance is
+    NULL and the fixed rules decide.  NULL texts count as empty, NULL languages and sources as groups of their own.  ``doc`` holds
     the row as it was, whatever its columns are called, or only its columns
     ``carry``; the text need not be carried to be judged.
     """
@@ -202,20 +207,23 @@ def judged_documents(
         F.col(text_col).alias("text"),
     )
     rows = written(with_statistics(texts, "text").withColumn("base_failed", failed), "text-statistics")
-    sizes = rows.where(~F.col("base_failed")).groupBy("cell").count().where(F.col("count") >= least_group)
-    strata = written(sizes.select("cell", F.col("cell").alias("stratum")), "strata")
-    rows = rows.join(broadcast_if_small(strata), "cell", "left").withColumn("stratum", F.coalesce("stratum", F.lit("other")))
-    vectors = rows.withColumns({f"x{i}": x for i, x in enumerate(_vector())})
-    centres = robust_centres(
-        vectors.where(~F.col("base_failed")).select("stratum", *[f"x{i}" for i in range(DIMS)])
-    )
-    enough = centres.join(
-        vectors.where(~F.col("base_failed")).groupBy("stratum").count().where(F.col("count") >= least_group).drop("count"),
-        "stratum",
-        "left_semi",
+    sizes = written(
+        rows.groupBy("cell").agg(F.count("*").alias("n"), F.count_if(~F.col("base_failed")).alias("passed")), "group-sizes"
     )
+    large = F.col("passed") >= least_group
+    strata = broadcast_if_small(sizes.where(large).select("cell", F.col("cell").alias("stratum")))
+    rows = rows.join(strata, "cell", "left").withColumn("stratum", F.coalesce("stratum", F.lit("other")))
+    vectors = rows.withColumns({f"x{i}": x for i, x in enumerate(_vector())})
+    typical = vectors.where(~F.col("base_failed")).select("stratum", *[f"x{i}" for i in range(DIMS)])
+    left, pooled, passed = sizes.agg(
+        F.sum(F.when(~large, F.col("n"))), F.sum(F.when(~large, F.col("passed"))), F.sum("passed")
+    ).first()
+    if left and pooled < least_group:
+        # Too few are left over to be compared with each other only.
+        typical = typical.where("stratum <> 'other'").unionByName(typical.withColumn("stratum", F.lit("other")))
+    centres = robust_centres(typical.where(F.lit((passed or 0) >= LEAST_DOCS)))
     return (
-        vectors.join(broadcast_if_small(enough), "stratum", "left")
+        vectors.join(broadcast_if_small(centres), "stratum", "left")
         .withColumn("distance", F.when(F.col("scale").isNotNull(), _distance() / F.col("scale")))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
         .select("doc", *STATS, "base_failed", "distance", "kept")
