@@ -9,14 +9,14 @@ of diagonals; only regions that reach that bound are aligned, within their band.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.llm.columns import read_texts
+from paxflow.llm.columns import read_texts, written
 
 Q = 10
 EDIT_RATE = 0.08
@@ -177,9 +177,23 @@ def leaked_items(
     leaks.  ``doc`` holds the row as it was, whatever its columns are called, or
     only its columns ``carry``.
     """
-    found = [_leaks(F.col("text"), block, q, edit_rate) for block in _blocks(benchmark, q)]
     rows = docs.select(F.struct(*(carry or ["*"])).alias("doc"), F.col(text_col).alias("text"))
-    return rows.select("doc", (F.concat(*found) if found else F.array().cast(LEAKS)).alias("leaks"))
+    none = F.array().cast(LEAKS)
+    blocks = _blocks(benchmark, q)
+    block, following = next(blocks, None), next(blocks, None)
+    if following is None:
+        return rows.select("doc", (_leaks(F.col("text"), block, q, edit_rate) if block else none).alias("leaks"))
+    # One pass for each block, so that no more than two are in memory however long the benchmark is.
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    passes = []
+    while block:
+        leaks = rows.select("row", F.lit(len(passes)).alias("block"), _leaks(F.col("text"), block, q, edit_rate).alias("leaks"))
+        passes.append(written(leaks.where(F.size("leaks") > 0), "block-leaks"))
+        block, following = following, next(blocks, None)
+    found = reduce(DataFrame.unionByName, passes).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("block", "leaks"))).alias("found")
+    )
+    return rows.join(found, "row", "left").select("doc", F.coalesce(F.flatten("found.leaks"), none).alias("leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
