@@ -233,7 +233,8 @@ def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str
     Texts are compared as sets of ``n`` words in a row, with A-Z lower-cased.  Two
     are linked when their intersection is at least ``percent`` hundredths of their
     union.  ``component_id`` is the smallest ``doc_id`` reachable by links, itself
-    included.  A text of fewer words is one n-gram; one without words is linked
+    included.  Groups are returned, not links: two texts of one group need not be
+    linked themselves.  A text of fewer words is one n-gram; one without words is linked
     with nothing.  Rows that share a ``doc_id`` count as one document; a NULL
     ``doc_id`` is linked with nothing and has a NULL component.
     """
