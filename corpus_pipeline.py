@@ -29,8 +29,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return similarity_join.one_per_group(docs)
+    """One document of each group of near copies: texts that share 80% of their five-word sequences."""
+    return similarity_join.one_per_group(docs, n=5, percent=80)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
