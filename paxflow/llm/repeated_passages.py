@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paxflow.llm.columns import read_texts, written
-from paxflow.operators.joins import broadcast_if_small
 
 # Bytes that must be equal, and those of them that choose a position.
 LENGTH, CORE = 400, 128
@@ -40,12 +39,16 @@ LENGTH, CORE = 400, 128
 PART = 1 << 22
 # Different stretches with a common position that one task may get, and how far apart
 # the passages of a shorter stretch may start.
-CROWD, STEP = 1000, 16
+CROWD, STEP = 250, 16
 # Stretches that are sorted together.
 BATCH = 20_000
 
-PIECE = ("start", "more", "before", "name", "h1", "h2")
-REPEATED = "h1 bigint, h2 bigint, first bigint, last bigint"
+# What tells texts apart: an id and a hash of the text.
+OWNER = ("id", "text_id")
+# A stretch: where it starts in its text, how many passages follow the first, how far the
+# chosen position is from the start, and hashes of the bytes there and of the whole stretch.
+PIECE = ("start", "more", "before", "name", "whole")
+REPEATED = "name bigint, whole bigint, first bigint, last bigint"
 
 
 def _least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -94,19 +97,19 @@ class _Chooser:
 def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chooser = _Chooser()
 
-    def searched(parts: list[tuple[int, int, bytes]], owners: pa.Array) -> pa.RecordBatch:
+    def searched(parts: list[tuple[int, int, bytes]], owners: list[pa.Array]) -> pa.RecordBatch:
         data = b"".join(part for _, _, part in parts)
         ends = np.cumsum([len(part) for _, _, part in parts])
         text, first, last, chosen, names = chooser.stretches(data, ends)
-        hashes = b"".join(xxhash.xxh3_128_digest(data[a : b + LENGTH]) for a, b in zip(first.tolist(), last.tolist()))
-        h = np.frombuffer(hashes, np.int64).reshape(-1, 2)
+        hashes = [xxhash.xxh3_64_intdigest(data[a : b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]
         row, offset = (np.array([part[i] for part in parts], np.int64) for i in (0, 1))
         begins = ends - [len(part) for _, _, part in parts]
-        columns = [first - begins[text] + offset[text], last - first, chosen - first, names, h[:, 0], h[:, 1]]
-        return pa.RecordBatch.from_arrays([owners.take(pa.array(row[text])), *map(pa.array, columns)], names=["owner", *PIECE])
+        columns = [first - begins[text] + offset[text], last - first, chosen - first, names, np.array(hashes, np.uint64).view(np.int64)]
+        owner = [column.take(pa.array(row[text])) for column in owners]
+        return pa.RecordBatch.from_arrays([*owner, *map(pa.array, columns)], names=[*OWNER, *PIECE])
 
     for batch in batches:
-        owners, parts, size = batch.column("owner"), [], 0
+        owners, parts, size = [batch.column(name) for name in OWNER], [], 0
         for row, text in enumerate(batch.column("bytes")):
             whole = text.as_buffer()
             for at in range(0, max(len(whole) - LENGTH + 1, 0), PART - LENGTH):
@@ -163,8 +166,8 @@ def _sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         before, more = rows["before"].to_numpy(), rows["more"].to_numpy()
         first, last = repeated_starts(rows["bytes"].to_pylist(), before, more)
         hit = np.flatnonzero(first >= 0)
-        columns = [rows["h1"].to_numpy()[hit], rows["h2"].to_numpy()[hit], first[hit], last[hit]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["h1", "h2", "first", "last"])
+        columns = [rows["name"].to_numpy()[hit], rows["whole"].to_numpy()[hit], first[hit], last[hit]]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["name", "whole", "first", "last"])
 
     waiting = None
     for batch in batches:
@@ -192,43 +195,49 @@ def _shorter(stretches: DataFrame, step: int) -> DataFrame:
     bands = F.sequence(F.floor((F.col("before") - F.col("more")) / step), F.floor(F.col("before") / step))
     cut = _passage_bytes(F.col("bytes"), F.col("start"), F.col("more"))
     return (
-        stretches.select(F.struct("h1", "h2").alias("owner"), "bytes", "before", "more", "name", F.explode(bands).alias("band"))
+        stretches.select("id", "text_id", "bytes", "before", "more", "name", F.explode(bands).alias("band"))
         .select("*", (F.col("before") - most).alias("start"), (most - least).alias("fewer"), most.alias("ahead"), common.alias("common"))
-        .select("owner", "start", F.col("fewer").alias("more"), F.col("ahead").alias("before"), F.xxhash64("name", "band", "common").alias("name"), "bytes")
-        .select("owner", *PIECE[:4], F.xxhash64(cut).alias("h1"), F.xxhash64(F.lit(1), cut).alias("h2"))
+        .select(*OWNER, "start", F.col("fewer").alias("more"), F.col("ahead").alias("before"), F.xxhash64("name", "band", "common").alias("name"), "bytes")
+        .select(*OWNER, *PIECE[:4], F.xxhash64(cut).alias("whole"))
     )
 
 
+def _same_owner(left: DataFrame, right: DataFrame) -> Column:
+    return left["id"].eqNullSafe(right["id"]) & (left["text_id"] == right["text_id"])
+
+
 def _repeated(pieces: DataFrame, texts: DataFrame, step: int) -> DataFrame:
-    """``owner, first, last``: passages of ``pieces`` that stand elsewhere too start from ``first`` to ``last``.
+    """``id, text_id, first, last``: passages of ``pieces`` that stand elsewhere too start from ``first`` to ``last``.
 
-    Between the two the passages overlap at the chosen position, so all bytes are repeated.
+    Between the two the passages overlap at the chosen position, so all bytes are
+    repeated.  Tables are written where a common name would otherwise keep all its
+    rows in one task from a join to the next aggregation.
     """
     pieces = written(pieces, "stretches")
-    names = pieces.groupBy("name").count().where("count > 1").select("name")
-    sharing = pieces.join(broadcast_if_small(written(names, "shared-names")), "name")
+    names = pieces.groupBy("name").count().where("count > 1")
+    sharing = written(pieces.join(names, "name", "left_semi"), "sharing-stretches")
+    place = F.struct(*OWNER, "start").alias("place")
     different = written(
-        sharing.groupBy("name", "h1", "h2", "more", "before").agg(F.count("*").alias("copies"), F.min(F.struct("owner", "start")).alias("source")),
+        sharing.groupBy("name", "whole", "more", "before").agg(F.count("*").alias("copies"), F.min(place).alias("place")),
         "different-stretches",
     )
     crowds = different.groupBy("name").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    open_ones = different.join(broadcast_if_small(written(crowds, "crowds")), "name").select(
-        "name", "h1", "h2", "more", "before", "crowd", "source.owner", "source.start"
-    )
+    sources = different.join(crowds, "name").select("name", "whole", "more", "before", "crowd", "place.*")
     cut = _passage_bytes(F.col("bytes"), F.col("start"), F.col("more"))
-    sources = broadcast_if_small(written(open_ones, "sources"))
-    open_texts = written(texts.join(sources, "owner").select("name", "h1", "h2", "more", "before", "crowd", cut.alias("bytes")), "open-stretches")
+    open_ones = written(
+        texts.join(sources, _same_owner(texts, sources)).select("name", "whole", "more", "before", "crowd", cut.alias("bytes")), "open-stretches"
+    )
 
-    whole = different.where("copies > 1").select("h1", "h2", F.lit(0).cast("bigint").alias("first"), F.col("more").alias("last"))
-    few = open_texts.where(F.col("crowd") <= CROWD).drop("crowd")
-    found = whole.unionByName(few.repartition("name").sortWithinPartitions("name").mapInArrow(_sort_stretches, REPEATED))
-    crowded = open_texts.where(F.col("crowd") > CROWD)
+    copied = different.where("copies > 1").select("name", "whole", F.lit(0).cast("bigint").alias("first"), F.col("more").alias("last"))
+    few = open_ones.where(F.col("crowd") <= CROWD).drop("crowd")
+    found = copied.unionByName(few.repartition("name").sortWithinPartitions("name").mapInArrow(_sort_stretches, REPEATED))
+    crowded = open_ones.where(F.col("crowd") > CROWD).withColumns({"id": F.col("name"), "text_id": F.col("whole")})
     if not crowded.isEmpty():
-        owned = crowded.select(F.struct("h1", "h2").alias("owner"), "bytes")
-        found = found.unionByName(_repeated(_shorter(crowded, step), owned, 1).select("owner.*", "first", "last"))
-    verdicts = written(found.groupBy("h1", "h2").agg(F.min("first").alias("first"), F.max("last").alias("last")), "repeated-stretches")
-    return sharing.join(broadcast_if_small(verdicts), ["h1", "h2"]).select(
-        "owner", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
+        shorter = _repeated(_shorter(crowded, step), crowded.select(*OWNER, "bytes"), 1)
+        found = found.unionByName(shorter.toDF("name", "whole", "first", "last"))
+    verdicts = found.groupBy("name", "whole").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return sharing.join(written(verdicts, "repeated-stretches"), ["name", "whole"]).select(
+        *OWNER, (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
     )
 
 
@@ -257,14 +266,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     character.  ``doc`` holds the row as it was.  Repeated rows are copies of each other.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    owner = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_id"))
-    texts = docs.select(owner.alias("owner"), text.cast("binary").alias("bytes"))
-    owner_type = texts.schema["owner"]
-    schema = StructType([owner_type, *[StructField(name, LongType()) for name in PIECE]])
-    spans = _repeated(texts.where(F.length("bytes") >= LENGTH).mapInArrow(_choose, schema), texts, STEP)
+    rows = docs.select(
+        F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_id"), text.cast("binary").alias("bytes")
+    )
+    texts = rows.drop("doc").where(F.length("bytes") >= LENGTH)
+    schema = StructType([texts.schema["id"], *[StructField(name, LongType()) for name in ("text_id", *PIECE)]])
+    spans = _repeated(texts.mapInArrow(_choose, schema), texts, STEP)
     runs = F.pandas_udf(_runs, "array<struct<start: bigint, end: bigint>>")
     marked = written(
-        spans.groupBy("owner").agg(F.collect_set(F.struct("first", "last")).alias("spans")).select("owner", runs("spans").alias("runs")), "removed-runs"
+        spans.groupBy(*OWNER).agg(F.collect_set(F.struct("first", "last")).alias("spans")).select(*OWNER, runs("spans").alias("runs")), "removed-runs"
     )
     data = F.col("bytes")
     # The bytes between the runs; read as Latin-1, any bytes can be joined as text.
@@ -273,8 +283,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pieces = F.zip_with(begins, ends, lambda a, b: F.decode(F.substr(data, (a + 1).cast("int"), (b - a).cast("int")), "ISO-8859-1"))
     kept = F.when(F.size("runs") == 0, data).otherwise(F.encode(F.array_join(pieces, ""), "ISO-8859-1"))
     return (
-        docs.select(F.struct("*").alias("doc"), owner.alias("owner"), text.cast("binary").alias("bytes"))
-        .join(broadcast_if_small(marked), "owner", "left")
+        rows.join(marked, _same_owner(rows, marked), "left")
         .withColumn("runs", F.coalesce("runs", F.array().cast("array<struct<start: bigint, end: bigint>>")))
         .select("doc", F.length(data).cast("bigint").alias("n_bytes"), "runs", kept.alias("kept"))
     )

@@ -54,12 +54,12 @@ def test_parts_of_long_texts_cover_every_passage(monkeypatch):
     monkeypatch.setattr(repeated_passages, "PART", 1 << 11)
     rnd = random.Random(2)
     texts = [rnd.randbytes(n) for n in (9000, 400, 399, 2047, 2048, 1700, 0, 1000)]
-    owners = pa.array([{"id": i} for i in range(len(texts))])
-    batch = pa.RecordBatch.from_arrays([owners, pa.array(texts, pa.binary())], names=["owner", "bytes"])
+    ids = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts, pa.binary())], names=["id", "text_id", "bytes"])
     starts = Counter()
     for out in repeated_passages._choose(iter([batch])):
         for row in out.to_pylist():
-            starts.update((row["owner"]["id"], row["start"] + i) for i in range(row["more"] + 1))
+            starts.update((row["id"], row["start"] + i) for i in range(row["more"] + 1))
     assert starts == Counter((i, s) for i, t in enumerate(texts) for s in range(len(t) - 399))
 
 
