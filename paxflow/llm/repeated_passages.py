@@ -210,18 +210,18 @@ def _repeated(pieces: DataFrame, texts: DataFrame, step: int) -> DataFrame:
     """``id, text_id, first, last``: passages of ``pieces`` that stand elsewhere too start from ``first`` to ``last``.
 
     Between the two the passages overlap at the chosen position, so all bytes are
-    repeated.  Tables are written where a common name would otherwise keep all its
-    rows in one task from a join to the next aggregation.
+    repeated.  Tables are written between a join and an aggregation by name, so that
+    Spark can split the rows of a common name.
     """
     pieces = written(pieces, "stretches")
-    names = pieces.groupBy("name").count().where("count > 1")
+    names = written(pieces.groupBy("name").count().where("count > 1"), "shared-names")
     sharing = written(pieces.join(names, "name", "left_semi"), "sharing-stretches")
     place = F.struct(*OWNER, "start").alias("place")
     different = written(
         sharing.groupBy("name", "whole", "more", "before").agg(F.count("*").alias("copies"), F.min(place).alias("place")),
         "different-stretches",
     )
-    crowds = different.groupBy("name").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowds = written(different.groupBy("name").agg(F.count("*").alias("crowd")).where("crowd > 1"), "crowds")
     sources = different.join(crowds, "name").select("name", "whole", "more", "before", "crowd", "place.*")
     cut = _passage_bytes(F.col("bytes"), F.col("start"), F.col("more"))
     open_ones = written(
