@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from paxflow.sources.records import HeaderMismatch, read_records, survey
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Tokens that mean "missing" in a raw export.
 MISSING_TOKENS = ("NA", "N/A")
@@ -48,16 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     An empty field is NULL; a quoted empty field ``""`` is an empty string.
     """
-    return (
-        spark.read.options(**_DIALECT)
-        .option("nullValue", _NULL_TOKEN)
-        .option("emptyValue", "")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    return read_records(spark, path, schema, {**_DIALECT, "mode": "FAILFAST", "nullValue": _NULL_TOKEN, "emptyValue": ""})
 
 
 def title_header(name: str) -> str:
@@ -65,11 +58,6 @@ def title_header(name: str) -> str:
     return " ".join(w.capitalize() for w in name.split("_"))
 
 
-def snake_name(header: str) -> str:
-    """``Operating Airline Iata Code`` -> ``operating_airline_iata_code``."""
-    return "_".join(header.strip().lower().split())
-
-
 def read_raw_export(
     spark: SparkSession, path: str, schema: StructType, missing: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
@@ -82,15 +70,7 @@ def read_raw_export(
     expected names is rejected.
     """
     text_schema = StructType([StructField(title_header(f.name), StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.options(**_DIALECT)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "false")
-        .option("nullValue", "")
-        .schema(text_schema)
-        .csv(path)
-    )
+    raw = read_records(spark, path, text_schema, {**_DIALECT, "mode": "FAILFAST", "nullValue": "", "emptyValue": ""})
     cols = []
     for f, header in zip(schema.fields, text_schema.fieldNames()):
         c = F.col(f"`{header}`")
@@ -105,10 +85,6 @@ def write_raw_export(df: DataFrame, path: str) -> None:
     renamed.write.options(**_DIALECT).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
-class HeaderMismatch(ValueError):
-    """A raw export file whose header row is missing or differs from the expected names."""
-
-
 def ingest_raw_export(
     spark: SparkSession,
     path: str,
@@ -118,45 +94,13 @@ def ingest_raw_export(
 ) -> DataFrame:
     """Read a raw export into ``schema``'s columns, store it as Parquet at ``out_path`` and return it.
 
-    Files are read without header handling, so header rows are recognised by
-    content (every field equal to its title, ignoring case and surrounding
-    spaces) and dropped.  While the table is written, an observation counts
-    header-like rows and exact headers; unless every file has exactly the
-    expected header, the ingest fails with :class:`HeaderMismatch`.
+    Every file's header is judged before anything is stored: unless each has exactly
+    the expected one, the ingest fails with :class:`HeaderMismatch`.
     """
-    from pyspark.sql import Observation
-
     titles = [title_header(f.name) for f in schema.fields]
-    positional = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(titles))])
-    raw = (
-        spark.read.options(**_DIALECT)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .schema(positional)
-        .csv(path)
-    )
-    like = F.lit(True)
-    exact = F.lit(True)
-    for i, title in enumerate(titles):
-        c = F.col(f"_c{i}")
-        like = like & F.coalesce(F.lower(F.trim(c)) == F.lit(title.lower()), F.lit(False))
-        exact = exact & F.coalesce(c == F.lit(title), F.lit(False))
-    seen = Observation("export_headers")
-    flagged = raw.withColumn("_header", like).observe(
-        seen, F.count_if(F.col("_header")).alias("like"), F.count_if(exact).alias("exact")
-    )
-    cols = []
-    for i, f in enumerate(schema.fields):
-        c = F.col(f"_c{i}")
-        cols.append(F.when(~c.isin(list(missing)), c).cast(f.dataType).alias(f.name))
-    flagged.where(~F.col("_header")).select(*cols).write.parquet(out_path)
-    counts = seen.get
-    files = len(raw.inputFiles())
-    if counts["like"] != counts["exact"] or counts["exact"] != files:
-        raise HeaderMismatch(
-            f"expected the header {','.join(titles)!r} once in each of {files} files; "
-            f"found {counts['exact']} exact and {counts['like'] - counts['exact']} differing header rows"
-        )
+    _, headers, with_header = survey(spark, path)
+    files = len(spark.read.text(path).inputFiles())
+    if headers != [titles] or with_header != files:
+        raise HeaderMismatch(f"expected the header {titles} in each of {files} files; found {headers} in {with_header}")
+    read_raw_export(spark, path, schema, missing).write.parquet(out_path)
     return spark.read.parquet(out_path)
