@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paxflow.operators.joins import broadcast_if_small
 from paxflow.operators.relational import dedupe
+from paxflow.session import stored
 
 STATUSES = ("not_found", "accepted", "already_sold", "own_listing", "invalid")
 
@@ -28,7 +29,7 @@ def lookup_listings(requests: DataFrame, listings: DataFrame) -> DataFrame:
     return joined.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
 
 
-def settle_purchases(requests: DataFrame, listings: DataFrame) -> DataFrame:
+def settle_purchases(requests: DataFrame, listings: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """Decide every purchase request: ``(request_id, listing_id, buyer_id, status, accepted)``.
 
     Each request_id counts once.  A request with a NULL buyer, or naming a
@@ -37,34 +38,37 @@ def settle_purchases(requests: DataFrame, listings: DataFrame) -> DataFrame:
     its id; ``accepted`` for the smallest request_id on the listing whose buyer
     is not the seller; ``already_sold`` for requests after that winner; else
     ``own_listing``.  All listings count as created before all requests.
+    Listings in ``sold`` (``listing_id``) went before any of these requests.
 
-    The winner per listing is a grouped minimum, which aggregates partially
-    before the shuffle, so a listing with very many requests never sits whole
-    in one task; the winners join back on listing_id.
+    Requests meet their listing first, and the result is stored.  The winners
+    come from it by a minimum that aggregates partially before the shuffle.  Both
+    joins start from stored rows and end in a write or a result, so Spark may
+    split the requests for a popular listing between tasks in either.
     """
     reqs = dedupe(requests.select("request_id", "listing_id", "buyer_id"), ["request_id"])
-    sellers = listings.select("listing_id", "seller_id", F.lit(True).alias("_found"))
-    joined = reqs.join(sellers, "listing_id", "left").withColumn(
-        "_found", F.coalesce(F.col("_found"), F.lit(False))
+    catalogue = listings.select("listing_id", "seller_id", F.lit(False).alias("gone"))
+    if sold is not None:
+        gone = sold.select("listing_id", F.lit(True).alias("_sold")).distinct()
+        catalogue = catalogue.join(gone, "listing_id", "left").select("listing_id", "seller_id", F.coalesce("_sold", F.lit(False)).alias("gone"))
+    found = F.col("gone").isNotNull()
+    invalid = F.col("buyer_id").isNull() | (found & F.col("seller_id").isNull())
+    first_look = (
+        F.when(invalid, "invalid")
+        .when(~found, "not_found")
+        .when(F.col("gone"), "already_sold")
+        .when(F.col("buyer_id") == F.col("seller_id"), "own_listing")
+        .otherwise("eligible")
     )
-    invalid = F.col("buyer_id").isNull() | (F.col("_found") & F.col("seller_id").isNull())
-    eligible = F.col("_found") & ~invalid & (F.col("buyer_id") != F.col("seller_id"))
-    winners = (
-        joined.where(eligible)
-        .groupBy("listing_id")
-        .agg(F.min("request_id").alias("_winner"))
-    )
-    decided = joined.join(winners, "listing_id", "left")
+    judged = stored(reqs.join(stored(catalogue), "listing_id", "left").select("request_id", "listing_id", "buyer_id", first_look.alias("look")))
+    winners = stored(judged.where("look = 'eligible'").groupBy("listing_id").agg(F.min("request_id").alias("winner")))
     status = (
-        F.when(invalid, F.lit("invalid"))
-        .when(~F.col("_found"), F.lit("not_found"))
-        .when(F.col("request_id") == F.col("_winner"), F.lit("accepted"))
-        .when(F.col("request_id") > F.col("_winner"), F.lit("already_sold"))
-        .otherwise(F.lit("own_listing"))
+        F.when(F.col("look").isin("invalid", "not_found", "already_sold"), F.col("look"))
+        .when(F.col("request_id") == F.col("winner"), "accepted")
+        .when(F.col("request_id") > F.col("winner"), "already_sold")
+        .otherwise("own_listing")
     )
-    return decided.select(
-        "request_id", "listing_id", "buyer_id", status.alias("status"),
-        (status == F.lit("accepted")).alias("accepted"),
+    return judged.join(winners, "listing_id", "left").select(
+        "request_id", "listing_id", "buyer_id", status.alias("status"), (status == "accepted").alias("accepted")
     )
 
 

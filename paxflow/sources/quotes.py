@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from paxflow.operators.ids import assign_ids
-from paxflow.session import stored
+from paxflow.sources.growing import GrowingTable
 
 Fetcher = Callable[[list[str]], pd.DataFrame]
 
@@ -44,21 +43,12 @@ def fetch_quotes(symbols: DataFrame, fetch: Fetcher, symbols_per_call: int = 50)
     return distinct.mapInPandas(calls, FETCHED_SCHEMA)
 
 
-def append_fetched_ticks(ticks: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Ticks plus the fetched prices, stamped now, with tick ids continuing after the largest one."""
-    top = ticks.agg(F.max("tick_id")).first()[0] or 0
-    now = F.current_timestamp()
-    stamped = fetched.where(F.col("last_price").isNotNull()).select(
-        "symbol", now.alias("ts"), "last_price", now.alias("received_at")
-    )
-    # Numbering reads its input twice; stored, each price is fetched once.
-    numbered = assign_ids(stored(stamped), ["symbol"], id_col="tick_id", start=int(top) + 1)
-    return ticks.unionByName(numbered.select(*ticks.columns))
-
+def ingest_live_quotes(holdings: DataFrame, ticks: GrowingTable, fetch: Fetcher) -> DataFrame:
+    """Fetch prices for every held symbol, append them to the stored ``ticks``, stamped now, and return the table.
 
-def ingest_live_quotes(holdings: DataFrame, ticks: DataFrame, fetch: Fetcher, out_path: str) -> DataFrame:
-    """Fetch prices for every held symbol, append them to ``ticks`` and store the result at ``out_path``."""
-    spark = holdings.sparkSession
-    appended = append_fetched_ticks(ticks, fetch_quotes(holdings, fetch))
-    appended.write.parquet(out_path)
-    return spark.read.parquet(out_path)
+    Tick ids continue after the largest stored one.  Earlier ticks are not rewritten.
+    """
+    now = F.current_timestamp()
+    fetched = fetch_quotes(holdings, fetch).where(F.col("last_price").isNotNull())
+    ticks.append_numbered(fetched.select("symbol", now.alias("ts"), "last_price", now.alias("received_at")), "tick_id", ["symbol"])
+    return ticks.rows()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from paxflow.operators.market import settle_purchases
 from paxflow.session import run_dir
 from paxflow.sources.tables import PURCHASE_REQUESTS, read_table
 from paxflow.streaming.sinks import BatchCommitLog, run_available, stream_source
@@ -41,31 +42,6 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
-def decide_batch(requests: DataFrame, listings: DataFrame, sold: DataFrame) -> DataFrame:
-    """Outcomes of one batch of new requests given the listings already sold.
-
-    Returns the request columns plus ``status``, ``accepted`` and ``invalid``.
-    """
-    sellers = listings.select("listing_id", "seller_id", F.lit(True).alias("_found"))
-    joined = requests.join(sellers, "listing_id", "left").join(sold, "listing_id", "left")
-    found = F.coalesce(F.col("_found"), F.lit(False))
-    invalid = F.col("buyer_id").isNull() | (found & F.col("seller_id").isNull())
-    eligible = found & ~invalid & (F.col("buyer_id") != F.col("seller_id")) & F.col("winner").isNull()
-    winners = joined.where(eligible).groupBy("listing_id").agg(F.min("request_id").alias("_batch_winner"))
-    decided = joined.join(winners, "listing_id", "left")
-    status = (
-        F.when(invalid, F.lit("invalid"))
-        .when(~found, F.lit("not_found"))
-        .when(F.col("winner").isNotNull(), F.lit("already_sold"))
-        .when(F.col("request_id") == F.col("_batch_winner"), F.lit("accepted"))
-        .when(F.col("request_id") > F.col("_batch_winner"), F.lit("already_sold"))
-        .otherwise(F.lit("own_listing"))
-    )
-    return decided.select(
-        "request_id", "listing_id", "buyer_id", status.alias("status"), (status == "accepted").alias("accepted")
-    )
-
-
 class SettlementSink:
     """foreachBatch handler committing outcomes, quarantined requests and new winners together."""
 
@@ -77,7 +53,7 @@ class SettlementSink:
         if batch_id in self.log.committed():
             return
         sold = self.log.read_all("sold", SOLD_SCHEMA, before=batch_id)
-        decided = decide_batch(batch.select("request_id", "listing_id", "buyer_id"), self.listings, sold).persist()
+        decided = settle_purchases(batch, self.listings, sold).persist()
         self.log.commit(
             batch_id,
             {

@@ -37,7 +37,10 @@ class BatchCommitLog:
         """batch id -> committed attempt (one small read of the marker table)."""
         try:
             rows = self.spark.read.schema(MARKER_SCHEMA).parquet(self.markers).collect()
-        except AnalysisException:
+        except AnalysisException as missing:
+            # No marker was ever written; anything else is damage and must not look like a new table.
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         out: dict[int, str] = {}
         for r in sorted(rows, key=lambda r: r["batch_id"]):

@@ -86,3 +86,33 @@ def test_latest_quote_ties_and_alert_boundary(spark):
     )
     alerts = threshold_alerts(value_holdings(holdings, latest_quotes(ticks)), 30000.0)
     assert sorted(r["holder_id"] for r in alerts.collect()) == [2, 5]
+
+
+def test_requests_for_a_popular_listing_are_split(spark):
+    """Four of five made-up requests name one listing; the join with the winners divides them between tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        listings = spark.range(1, 1000).select(F.col("id").alias("listing_id"), (F.col("id") * 7).alias("seller_id"))
+        requests = spark.range(1, 200_000).select(
+            F.col("id").alias("request_id"),
+            F.when(F.col("id") % 5 > 0, 1).otherwise(F.col("id") % 1200).alias("listing_id"),
+            (F.col("id") % 50).alias("buyer_id"),
+        )
+        settled = settle_purchases(requests.repartition(8), listings)
+        assert settled.where("accepted").groupBy("listing_id").count().where("count > 1").count() == 0
+        settled.collect()
+        assert "skew=true" in settled._jdf.queryExecution().executedPlan().toString()
+        winner = settled.where("accepted and listing_id = 1").first()
+        assert winner["request_id"] == 1
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)

@@ -51,12 +51,15 @@ def test_folds_are_balanced_within_each_label(spark):
         assert len(counts) == 5 and max(counts) - min(counts) <= 1
 
 
+DEPTHS = (*range(2, 7), 12, 30)
+
+
 def test_depth_curve_by_truncation_equals_refitting(spark, clean):
     data = assemble_features(clean, LABEL, FEATURES)
     folds = stratified_folds(data.select("row_id", "label"), "label", "row_id", 3, 100)
     with_folds = data.join(folds.select("row_id", "fold"), "row_id").cache()
-    fast = {r["max_depth"]: r["mean_accuracy"] for r in depth_curve(spark, with_folds, range(2, 7), k=3).collect()}
-    slow = {r["max_depth"]: r["mean_accuracy"] for r in depth_curve_by_refitting(spark, with_folds, range(2, 7), k=3).collect()}
+    fast = {r["max_depth"]: r["mean_accuracy"] for r in depth_curve(spark, with_folds, DEPTHS, k=3).collect()}
+    slow = {r["max_depth"]: r["mean_accuracy"] for r in depth_curve_by_refitting(spark, with_folds, DEPTHS, k=3).collect()}
     assert fast.keys() == slow.keys()
     assert all(math.isclose(fast[d], slow[d], abs_tol=1e-12) for d in fast)
 
