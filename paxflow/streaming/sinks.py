@@ -12,6 +12,7 @@ attempt that never committed is simply never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,17 @@ class BatchCommitLog:
     def _folder(self, table: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{table}/batch={batch_id:012d}-{attempt}"
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Write ``tables`` for ``batch_id`` and commit them together; no-op if already committed."""
+    def commit(self, batch_id: int, tables: dict[str, DataFrame | Callable[[str], object]]) -> None:
+        """Write ``tables`` for ``batch_id`` and commit them together; no-op if already committed.
+
+        What is no table, such as a model, is given as a function that stores it at a path.
+        """
         if batch_id in self.committed():
             return
         attempt = uuid.uuid4().hex[:12]
-        for name, df in tables.items():
-            df.write.parquet(self._folder(name, batch_id, attempt))
+        for name, table in tables.items():
+            store = table.write.parquet if isinstance(table, DataFrame) else table
+            store(self._folder(name, batch_id, attempt))
         marker = self.spark.createDataFrame([(int(batch_id), attempt)], MARKER_SCHEMA).coalesce(1)
         marker.write.mode("append").parquet(self.markers)
 
