@@ -48,3 +48,14 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept as a reliable checkpoint in the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_out(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh folder and read back.
+
+    Unlike a checkpoint this also drops what the planner knows about the columns,
+    which would pile up in a table that is made anew from itself many times.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
