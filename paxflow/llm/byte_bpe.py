@@ -4,7 +4,8 @@ A long text is cut into overlapping chunks whose pre-tokens are found apart from
 each other.  The split pattern never looks back, so where the pre-tokens of two
 neighbouring chunks end at the same place they agree from there on: the text is
 stitched at that place, and the pieces are encoded by many tasks.  Texts of one
-chunk are encoded where they are.
+chunk are encoded where they are.  A very long run of white space is one pre-token,
+found without the pattern, which would exhaust its stack on it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +28,46 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Characters per chunk, and how far before a chunk's start its neighbour begins to read.
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+# Rows, and about how many bytes of text, that are encoded before their ids are packed.
+SLICE_ROWS, SLICE_BYTES = 1000, 1 << 22
+# White space that the split pattern is spared.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
 
 class Codec:
-    """Encodes and decodes by a vocabulary file of base64 tokens with their ranks."""
+    """Encodes and decodes by a vocabulary file of base64 tokens with their ranks.
+
+    Only what is used is built: a worker that encodes holds no table for decoding.
+    """
 
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.tokens = {rank: token for token, rank in table.items()}
+        self.ranks, self.pattern = ranks, pattern
         self.split = regex.compile(pattern)
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+    def _table(self) -> Iterator[tuple[bytes, int]]:
+        return ((base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, self.ranks.splitlines()))
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self._table()}
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("vocabulary", pat_str=self.pattern, mergeable_ranks=dict(self._table()), special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        """The token ids as int32."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last character of the run belongs to what follows, if anything does.
+            end = run.end() - (run.end() < len(text))
+            ids += [self._split_and_encode(text[at : run.start()]), np.array(self.encoding._encode_single_piece(text[run.start() : end]), np.int32)]
+            at = end
+        last = self._split_and_encode(text[at:])
+        return np.concatenate([*ids, last]) if ids else last
+
+    def _split_and_encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -66,7 +94,9 @@ class Codec:
                     a = next(left)
                 else:
                     b = next(right)
-            if places[-1] < a < len(text):
+            if a == len(text):
+                break
+            if places[-1] < a:
                 places.append(a)
         return [*places, len(text)]
 
@@ -86,10 +116,16 @@ def _encoded(text: Column, ranks: bytes, pattern: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks, pattern)
-        parts = [codec.encode(text.as_py() or "") for text in texts]
-        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        ids = np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        lists, at = [], 0
+        while at < len(texts):
+            # Slices of bounded size, so that a batch of long texts is never held in several forms at once.
+            size = texts.slice(at, SLICE_ROWS).nbytes
+            rows = max(1, min(SLICE_ROWS, SLICE_ROWS * SLICE_BYTES // max(size, 1)))
+            parts = [codec.encode(text.as_py() or "") for text in texts.slice(at, rows)]
+            offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts))))
+            at += rows
+        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
     # Without this Spark encodes anew for every expression that uses the ids.
     return encode.asNondeterministic()(text)
@@ -149,8 +185,12 @@ def decoded(ids: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
         codec = _codec(ranks, pattern)
         ids, places = lists.values.to_numpy(), lists.offsets.to_numpy()
         absent = lists.is_null().to_pylist()
-        texts = [None if gone else codec.decode(ids[a:b]) for gone, a, b in zip(absent, places, places[1:])]
-        return pa.array(texts, pa.binary())
+        packed = []
+        for at in range(0, len(lists), SLICE_ROWS):
+            edges = places[at : at + SLICE_ROWS + 1]
+            texts = [None if gone else codec.decode(ids[a:b]) for gone, a, b in zip(absent[at:], edges, edges[1:])]
+            packed.append(pa.array(texts, pa.binary()))
+        return pa.concat_arrays(packed) if packed else pa.array([], pa.binary())
 
     return decode(ids)
 
