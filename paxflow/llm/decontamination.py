@@ -71,29 +71,40 @@ def align(item: np.ndarray, text: np.ndarray, anchored: bool = False) -> tuple[i
     return int(costs[best]), int(ends[best])
 
 
-class ItemIndex:
-    """The q-grams of benchmark items and what their edit budgets ask for."""
+def _one_character(codes: np.ndarray, q: int) -> np.ndarray:
+    """Which of the q-grams repeat a single character."""
+    changes = np.concatenate([[0], np.cumsum(codes[1:] != codes[:-1])])
+    return changes[q - 1 :] == changes[: len(codes) - q + 1]
 
-    def __init__(self, items: Sequence[tuple[int, str]], q: int, edit_rate: float):
-        self.q = q
-        self.ids = [item_id for item_id, _ in items]
-        self.codes = [_codes(text) for _, text in items]
-        lengths = np.array([len(c) for c in self.codes], int)
-        # A budget beyond (m - q) / q edits would leave no q-gram to count on.
-        self.edits = np.minimum((edit_rate * lengths).astype(int), np.maximum(0, (lengths - q) // q))
-        self.least = lengths + 1 - q * (self.edits + 1)
-        self.band = int(self.edits.max(initial=0)) + 1
-        grams = [_grams(c, q) for c in self.codes]
-        keys = np.concatenate([np.zeros(0, np.uint64), *grams])
+
+class _GramIndex:
+    """The q-grams of items that are all searched with the same q.
+
+    Runs of one character, such as indentation, are alike everywhere and say little.
+    They are not counted, unless an item has hardly anything else.
+    """
+
+    def __init__(self, numbers: np.ndarray, codes: Sequence[np.ndarray], edits: np.ndarray, q: int):
+        self.q, self.edits = q, edits
+        self.least = np.zeros(len(edits), int)
+        self.band = int(edits[numbers].max()) + 1
+        grams, places = [], []
+        for i in numbers:
+            keys, dull = _grams(codes[i], q), _one_character(codes[i], q)
+            dull &= (~dull).sum() > q * edits[i]
+            self.least[i] = (~dull).sum() - q * edits[i]
+            grams.append(keys[~dull])
+            places.append(np.flatnonzero(~dull))
+        keys = np.concatenate(grams)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.items = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.places = np.concatenate([np.zeros(0, int), *[np.arange(len(g)) for g in grams]])[order]
+        self.items = np.repeat(numbers, [len(g) for g in grams])[order]
+        self.places = np.concatenate(places)[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def _regions(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items and the first diagonals of bands that share enough q-grams with them."""
+    def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items, and the first diagonal and number of diagonals of bands that share enough q-grams with them."""
         grams = _grams(codes, self.q)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(64 - FILTER_BITS)])
         low, high = (np.searchsorted(self.keys, grams[at], side) for side in ("left", "right"))
@@ -108,15 +119,37 @@ class ItemIndex:
         pairs = np.stack([np.concatenate([items, items[also]]), np.concatenate([bands, bands[also] - 1])])
         found, shared = np.unique(pairs, axis=1, return_counts=True)
         for item, band in found[:, shared >= self.least[found[0]]].T:
-            yield int(item), int(band) * self.band
+            yield int(item), int(band) * self.band, self.band
+
+
+class ItemIndex:
+    """Benchmark items with their edit budgets, searched by q-grams.
+
+    One edit spoils at most q of an item's q-grams.  Each item gets the largest q that
+    leaves one however its edits fall; for short items this is less than for others.
+    """
+
+    def __init__(self, items: Sequence[tuple[int, str]], q: int, edit_rate: float):
+        self.ids = [item_id for item_id, _ in items]
+        self.codes = [_codes(text) for _, text in items]
+        lengths = np.array([len(c) for c in self.codes], int)
+        self.edits = (edit_rate * lengths).astype(int)
+        sizes = np.array([self._gram_size(c, int(e), q) for c, e in zip(self.codes, self.edits)], int)
+        self.parts = [_GramIndex(np.flatnonzero(sizes == size), self.codes, self.edits, int(size)) for size in np.unique(sizes[sizes > 0])]
+
+    @staticmethod
+    def _gram_size(codes: np.ndarray, edits: int, q: int) -> int:
+        most = min(q, len(codes) // (edits + 1))
+        telling = (size for size in range(most, 1, -1) if (~_one_character(codes, size)).sum() > size * edits)
+        return next(telling, most)
 
     def leaks(self, text: str) -> list[dict]:
         """Each place where an item stands within its edit budget, by item and place."""
         codes, found = _codes(text), {}
-        for item, first in self._regions(codes):
+        for item, first, band in (region for part in self.parts for region in part.regions(codes)):
             wanted, budget = self.codes[item], int(self.edits[item])
             start = max(0, first - budget)
-            region = codes[start : max(0, first + self.band + 2 * budget) + len(wanted)]
+            region = codes[start : max(0, first + band + 2 * budget) + len(wanted)]
             exact = region.tobytes().find(wanted.tobytes())
             if exact >= 0 and exact % 4 == 0:
                 edits, size, end = 0, len(wanted), exact // 4 + len(wanted)
@@ -147,10 +180,10 @@ def _leaks(text: Column, items: tuple[tuple[int, str], ...], q: int, edit_rate:
     return find.asNondeterministic()(text)
 
 
-def _blocks(benchmark: DataFrame, q: int) -> Iterator[tuple[tuple[int, str], ...]]:
+def _blocks(benchmark: DataFrame, least_chars: int) -> Iterator[tuple[tuple[int, str], ...]]:
     """The benchmark's items in blocks of bounded size."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where(F.length("text") >= q).toLocalIterator():
+    for row in benchmark.select("item_id", "text").where(F.length("text") >= least_chars).toLocalIterator():
         if block and size + len(row["text"]) > INDEX_CHARS:
             yield tuple(block)
             block, size = [], 0
@@ -167,19 +200,21 @@ def leaked_items(
     q: int = Q,
     edit_rate: float = EDIT_RATE,
     carry: Sequence[str] | None = None,
+    least_chars: int = Q,
 ) -> DataFrame:
     """``doc`` and its ``leaks``, an array of item_id, start, end and edits, for every row of ``docs``.
 
     ``benchmark`` has ``item_id, text``.  An item counts as leaked where at most
     ``edit_rate`` of its characters were changed, with A-Z in either case and any
-    white space as a space.  Items under ``q`` characters are too short to tell a
-    leak from chance and are left out, as are NULL ones.  A NULL text has no
-    leaks.  ``doc`` holds the row as it was, whatever its columns are called, or
+    white space as a space.  Items under ``least_chars`` characters are too short to
+    tell a leak from chance and are left out, as are NULL and empty ones; with a
+    bound of 1 all others are searched.  A NULL text has no leaks, and long texts are
+    searched whole.  ``doc`` holds the row as it was, whatever its columns are called, or
     only its columns ``carry``.
     """
     rows = docs.select(F.struct(*(carry or ["*"])).alias("doc"), F.col(text_col).alias("text"))
     none = F.array().cast(LEAKS)
-    blocks = _blocks(benchmark, q)
+    blocks = _blocks(benchmark, max(least_chars, 1))
     block, following = next(blocks, None), next(blocks, None)
     if following is None:
         return rows.select("doc", (_leaks(F.col("text"), block, q, edit_rate) if block else none).alias("leaks"))
