@@ -159,9 +159,9 @@ class ItemIndex:
                     continue
                 back = region[max(0, end - len(wanted) - budget) : end][::-1]
                 size = align(wanted[::-1], back, anchored=True)[1]
-            found[item, start + end] = {
-                "item_id": self.ids[item], "start": start + end - size, "end": start + end, "edits": edits
-            }
+            # Bands overlap, so one may cut off the start of what another holds whole.
+            leak = {"item_id": self.ids[item], "start": start + end - size, "end": start + end, "edits": edits}
+            found[item, start + end] = min(found.get((item, start + end), leak), leak, key=lambda x: x["edits"])
         return [found[key] for key in sorted(found)]
 
 
