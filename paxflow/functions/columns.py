@@ -48,8 +48,3 @@ def strict_position(c: str | Column, labels: Sequence[str], name: str) -> Column
 def normal_form(c: str | Column) -> Column:
     """Surrounding white space removed, then lower-cased by Unicode rules."""
     return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
-
-
-def nan_to_null(c: str | Column) -> Column:
-    """Turn NaN into NULL on a floating-point column (Spark treats NaN = NaN as true)."""
-    return F.when(~F.isnan(col(c)), col(c))
