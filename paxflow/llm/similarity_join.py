@@ -2,13 +2,15 @@
 
 N-grams are ordered from rare to frequent.  Two similar sets share an n-gram
 among the first few of that order, so only these prefixes are joined; lengths,
-positions in the prefix and the sizes of the sets' parts rule out most pairs
-before the rest are verified, each once.
+positions in the prefix and a digest of the whole sets rule out most pairs before
+the rest are verified, each once.
 
-Large groups of near copies are joined in two steps.  First every set is compared
-with one other, the least peculiar that shares its rarest common n-gram.  Then
-only sets that are still apart are paired, so that a group costs about as many
-comparisons as it has members.
+Large groups of near copies are joined in rounds.  In each, the sets that share an
+n-gram are compared with one of them, the pivot, and linked sets become one group.
+Rounds go on while they find many links.  Then only sets that are still apart are
+paired, so that a group costs about as many comparisons as it has members.
+
+Texts are hashed whole, one at a time; a very long one takes memory in proportion.
 """
 
 from __future__ import annotations
@@ -31,10 +33,10 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Counters by which n-grams are ordered: n-grams of many documents stand out in theirs.
 COUNTER_BITS = 18
-# Parts of a set, by hash, whose sizes bound how much two sets can differ.
-PART_BITS = 6
-# Part sizes beyond this count as this much, which can only make two sets look more alike.
-MOST = 127
+# A set's digest has two to this power bits: whether each part of the set, by hash, is odd in size.
+DIGEST_BITS = 10
+# Rounds of pivots end when one adds less than this share of the links found before it.
+LEAST_GAIN = 0.05
 # Distinct words whose hashes a worker remembers.
 REMEMBERED = 300_000
 
@@ -89,28 +91,28 @@ def _counters(docs: DataFrame, text_col: str, n: int) -> np.ndarray:
 
 
 def _sets(text: Column, n: int, percent: int, counters: np.ndarray) -> Column:
-    """Size, identity, part sizes and rare-first prefix of a text's n-gram set."""
+    """Size, identity, digest and rare-first prefix of a text's n-gram set."""
 
-    @F.arrow_udf("struct<n:int,set_id:binary,parts:array<tinyint>,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:int,set_id:binary,digest:array<bigint>,prefix:array<bigint>>")
     def sets(texts: pa.Array) -> pa.Array:
-        sizes, ids, parts, prefixes = [], [], [], []
+        sizes, ids, digests, prefixes = [], [], [], []
         for text in texts:
             grams = word_ngrams(text.as_py(), n)
             size = len(grams)
             length = size - (percent * size + 99) // 100 + 1 if size else 0
-            order = np.lexsort((grams, counters[grams >> np.uint64(64 - COUNTER_BITS)]))
+            order = np.argsort(counters[grams >> np.uint64(64 - COUNTER_BITS)], kind="stable")
             sizes.append(size)
             ids.append(xxhash.xxh3_128_digest(grams.tobytes()))
-            counts = np.bincount((grams >> np.uint64(64 - PART_BITS)).astype(int), minlength=1 << PART_BITS)
-            parts.append(np.minimum(counts, MOST).astype(np.int8))
+            counts = np.bincount((grams >> np.uint64(64 - DIGEST_BITS)).astype(int), minlength=1 << DIGEST_BITS)
+            digests.append(np.packbits(counts & 1).view(np.int64))
             prefixes.append(grams[order[:length]].view(np.int64))
         fields = [
             pa.array(sizes, pa.int32()),
             pa.array(ids, pa.binary()),
-            pa.array(parts, pa.list_(pa.int8())),
+            pa.array(digests, pa.list_(pa.int64())),
             pa.array(prefixes, pa.list_(pa.int64())),
         ]
-        return pa.StructArray.from_arrays(fields, ["n", "set_id", "parts", "prefix"])
+        return pa.StructArray.from_arrays(fields, ["n", "set_id", "digest", "prefix"])
 
     return sets.asNondeterministic()(text)
 
@@ -148,36 +150,32 @@ class _Join:
         """Whether sets of sizes ``a`` and ``b`` with this overlap are linked."""
         return (100 + self.percent) * overlap >= self.percent * (a + b)
 
-    def possible(self, a: str, b: str) -> Column:
-        """Length and positional filter for rows of an n-gram that is the first two prefixes share."""
-        rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
-        return self.enough(rest, F.col(f"{a}.n"), F.col(f"{b}.n"))
+    def candidates(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """``a, b``: the pairs of members of an n-gram that are in different groups and may be linked."""
+        x, y = F.col(a), F.col(b)
+        # Positional filter: the n-gram is the first that the two prefixes share.
+        rest = F.least(x["n"] - x["pos"], y["n"] - y["pos"])
+        # Suffix filter: parts of which one is odd and one even in size differ in an n-gram at least.
+        differ = sum(F.bit_count(x["digest"][i].bitwiseXOR(y["digest"][i])) for i in range((1 << DIGEST_BITS) // 64))
+        bounds = [rest, (x["n"] + y["n"] - differ) / 2]
+        near = [self.enough(bound, x["n"], y["n"]) for bound in bounds]
+        pairs = pairs.where((x["own"] != y["own"]) & near[0] & near[1])
+        return pairs.select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b")).distinct()
 
     def members(self) -> DataFrame:
-        """Prefix n-grams that several sets share: ``gram, m`` (node, size, position) and ``pivot``, the like."""
-        grams = self.classes.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
-        # Most n-grams are found in one set only and go no further than this join.
-        common = written(grams.groupBy("gram").count().where("count > 1").select("gram"), "common-grams")
-        shared = grams.join(broadcast_if_small(common), "gram").select("gram", F.struct("pos", "n", "node").alias("m"))
-        shared = written(shared, "shared-grams")
-        return written(shared.join(shared.groupBy("gram").agg(F.min("m").alias("pivot")), "gram"), "members")
-
-    def alike(self, a: str, b: str) -> Column:
-        """Suffix filter: whether the sizes of two sets' parts leave enough in common."""
-        gap = lambda x, y: F.abs(x.cast("int") - y.cast("int"))
-        apart = F.aggregate(F.zip_with(f"{a}.parts", f"{b}.parts", gap), F.lit(0), lambda s, x: s + x)
-        return self.enough((F.col(f"{a}.n") + F.col(f"{b}.n") - apart) / 2, F.col(f"{a}.n"), F.col(f"{b}.n"))
-
-    def plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` that pass the suffix filter."""
-        pairs = broadcast_if_small(written(pairs, "first-pairs"))
-        side = lambda c: self.classes.select(F.col("node").alias(c), F.struct("n", "parts").alias(f"s{c}"))
-        half = broadcast_if_small(written(side("a").join(pairs, "a"), "half-pairs"))
-        return side("b").join(half, "b").where(self.alike("sa", "sb")).select("a", "b")
+        """The sets of each prefix n-gram that several share: ``gram, node, n, pos, digest``."""
+        grams = self.classes.select("row", "node", "n", F.posexplode("prefix").alias("pos", "gram"))
+        holders = [F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")]
+        lists = grams.groupBy("gram").agg(F.count("*").alias("sets"), F.min("pos").alias("pos"), *holders)
+        # The n-grams of a passage are mostly held by the same sets.  The rarest, which comes first
+        # in all their prefixes, stands for the others.
+        common = lists.where("sets > 1").groupBy("sets", "x", "y").agg(F.min_by("gram", "pos").alias("gram"))
+        common = broadcast_if_small(written(common.select("gram"), "common-grams"))
+        shared = written(grams.join(common, "gram"), "shared-grams")
+        return written(shared.join(self.classes.select("row", "digest"), "row").drop("row"), "members")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` that are linked, by their whole sets."""
-        pairs = written(pairs, "pairs")
 
         def side(c: str) -> DataFrame:
             nodes = written(pairs.select(F.col(c).alias("doc_id")).distinct(), f"nodes-{c}")
@@ -189,42 +187,44 @@ class _Join:
         sent = side("a").join(broadcast_if_small(pairs), "a")
         return written(sent.join(side("b"), "b").where(linked).select("a", "b"), "links")
 
-    def links(self) -> DataFrame:
+    def groups(self) -> DataFrame:
+        """``node, component`` for every set that is linked with another."""
         members = self.members()
-        # Step one: each set with the pivot of the rarest n-gram that it shares.
-        first = (
-            members.where("m.node <> pivot.node")
-            .where(self.possible("m", "pivot"))
-            .groupBy("m.node")
-            .agg(F.min_by("pivot.node", F.struct("m.pos", "gram")).alias("b"))
-        )
-        near = self.verified(self.plausible(first.select(F.col("node").alias("a"), "b")))
-        # Step two: sets that are still apart from an n-gram's pivot, with all that share the n-gram.
-        label = broadcast_if_small(written(components(near), "near-groups"))
-        own = label.select("node", F.col("component").alias("own"))
-        lead = label.select(F.col("node").alias("pivot_node"), F.col("component").alias("lead"))
-        placed = (
-            members.select("gram", "m.*", F.col("pivot.node").alias("pivot_node"))
-            .join(own, "node", "left")
-            .join(lead, "pivot_node", "left")
-            .withColumn("own", F.coalesce("own", "node"))
-            .withColumn("lead", F.coalesce("lead", "pivot_node"))
-            .drop("pivot_node")
-        )
-        placed = written(placed, "placed")
-        # N-grams whose sets are all in their pivot's group have nothing left to compare.
-        open_grams = broadcast_if_small(written(placed.where("own <> lead").select("gram").distinct(), "open-grams"))
-        left = written(placed.join(open_grams, "gram", "left_semi"), "left-to-pair")
-        nodes = broadcast_if_small(written(left.select("node").distinct(), "nodes-to-pair"))
-        parts = broadcast_if_small(written(self.classes.join(nodes, "node", "left_semi").select("node", "parts"), "parts"))
-        left = left.join(parts, "node").select("gram", F.struct("pos", "n", "node", "parts", "own", "lead").alias("m"))
-        strays = left.where("m.own <> m.lead").select("gram", F.col("m").alias("x"))
-        others = left.select("gram", F.col("m").alias("y"))
-        once = F.expr("x.own <> y.own and (y.own = y.lead or x.node < y.node)")
-        near_enough = once & self.possible("x", "y") & self.alike("x", "y")
-        pairs = strays.join(others, (strays["gram"] == others["gram"]) & near_enough)
-        pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        return near.unionByName(self.verified(pairs))
+        member = F.struct("pos", "n", "node", "digest", "own").alias("m")
+        placed = members.withColumn("own", F.col("node"))
+        groups, compared, found, gain, turn = None, None, 0, 0, 0
+        while True:
+            # The first pivot is the least peculiar set, later ones are taken by chance.
+            order = F.xxhash64("node", F.lit(turn)) if turn else F.struct("pos", "n", "node")
+            pivots = placed.groupBy("gram").agg(
+                F.min_by(member, order).alias("pivot"), (F.min("own") != F.max("own")).alias("open")
+            )
+            # N-grams whose sets are all in one group have nothing left to compare.
+            left = written(placed.select("gram", member).join(pivots.where("open").drop("open"), "gram"), "left-to-pair")
+            if turn and gain <= LEAST_GAIN * found:
+                break
+            pairs = self.candidates(left, "m", "pivot")
+            pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+            compared = pairs if compared is None else compared.unionByName(pairs)
+            links = self.verified(pairs)
+            gain = links.count()
+            found += gain
+            turn += 1
+            groups = self.merged(groups, links)
+            own = broadcast_if_small(groups.withColumnRenamed("component", "own"))
+            placed = left.select("gram", "m.*").drop("own").join(own, "node", "left").withColumn("own", F.coalesce("own", "node"))
+        # Sets outside their pivot's group, with all others of the n-gram.
+        strays = left.where("m.own <> pivot.own").select("gram", F.col("m").alias("x"))
+        others = left.select("gram", F.col("m").alias("y"), F.col("pivot.own").alias("lead"))
+        once = F.expr("y.own = lead or x.node < y.node")
+        pairs = self.candidates(strays.join(others, "gram").where(once), "x", "y").join(compared, ["a", "b"], "left_anti")
+        return self.merged(groups, self.verified(written(pairs, "pairs")))
+
+    def merged(self, groups: DataFrame | None, links: DataFrame) -> DataFrame:
+        """The groups ``node, component`` after joining those that ``links`` connect."""
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return written(components(links), "near-groups")
 
 
 def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,7 +239,7 @@ def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85, id_col: str
     ``doc_id`` is linked with nothing and has a NULL component.
     """
     join = _Join(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), n, percent)
-    label = components(join.links())
+    label = join.groups()
     nodes = join.firsts.select("set_id", "node").join(label, "node", "left")
     placed = broadcast_if_small(written(nodes.select("set_id", F.coalesce("component", "node").alias("component_id")), "placed-sets"))
     return join.found.join(placed, "set_id", "left").select(
