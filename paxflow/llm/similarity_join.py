@@ -192,7 +192,7 @@ class _Join:
         members = self.members()
         member = F.struct("pos", "n", "node", "digest", "own").alias("m")
         placed = members.withColumn("own", F.col("node"))
-        groups, compared, found, gain, turn = None, None, 0, 0, 0
+        groups, compared, found, turn = None, None, 0, 0
         while True:
             # The first pivot is the least peculiar set, later ones are taken by chance.
             order = F.xxhash64("node", F.lit(turn)) if turn else F.struct("pos", "n", "node")
@@ -201,14 +201,14 @@ class _Join:
             )
             # N-grams whose sets are all in one group have nothing left to compare.
             left = written(placed.select("gram", member).join(pivots.where("open").drop("open"), "gram"), "left-to-pair")
-            if turn and gain <= LEAST_GAIN * found:
-                break
             pairs = self.candidates(left, "m", "pivot")
             pairs = written(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
             compared = pairs if compared is None else compared.unionByName(pairs)
             links = self.verified(pairs)
             gain = links.count()
             found += gain
+            if gain <= LEAST_GAIN * found:
+                break
             turn += 1
             groups = self.merged(groups, links)
             own = broadcast_if_small(groups.withColumnRenamed("component", "own"))
@@ -218,7 +218,7 @@ class _Join:
         others = left.select("gram", F.col("m").alias("y"), F.col("pivot.own").alias("lead"))
         once = F.expr("y.own = lead or x.node < y.node")
         pairs = self.candidates(strays.join(others, "gram").where(once), "x", "y").join(compared, ["a", "b"], "left_anti")
-        return self.merged(groups, self.verified(written(pairs, "pairs")))
+        return self.merged(groups, links.unionByName(self.verified(written(pairs, "pairs"))))
 
     def merged(self, groups: DataFrame | None, links: DataFrame) -> DataFrame:
         """The groups ``node, component`` after joining those that ``links`` connect."""
