@@ -216,3 +216,14 @@ def test_holdout_is_a_column_and_needs_no_join(spark):
     marked = with_holdout(spark.range(100).withColumnRenamed("id", "row_id"), "row_id", 0.2, 1)
     assert marked.where("is_test").count() == 20
     assert "Join" not in marked._jdf.queryExecution().toString()
+
+
+def test_rows_are_shuffled_before_copies_are_dropped(spark):
+    """No task has to hold all rows of its part of a file in a hash table."""
+    from paxflow.operators.relational import dedupe
+
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")], "`row.id` long, label string")
+    records = dedupe(rows, ["row.id"])
+    plan = records._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert sorted(map(str, records.collect())) == sorted(map(str, rows.distinct().collect())) and records.count() == 3
