@@ -16,20 +16,20 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def dedupe(df: DataFrame, key: Sequence[str], copies_identical: bool = True) -> DataFrame:
+def dedupe(df: DataFrame, key: Sequence[str], copies_identical: bool = True, shuffle_first: bool = False) -> DataFrame:
     """Keep one row per key.
 
     When rows with an equal key are identical copies (redelivered records),
-    a plain ``distinct`` is the same thing and plans better: a hash aggregation.
-    Rows are shuffled before it, because a compact file can hand one task many
-    millions of rows, nearly all different, and they would all have to fit into
-    that task's hash table.
+    a plain ``distinct`` is the same thing and plans better: a hash aggregation
+    that drops copies inside each partition before the shuffle.  With
+    ``shuffle_first`` rows are shuffled before it: a compact file can hand one
+    task many millions of different rows, too many for one hash table.
     ``dropDuplicates(key)`` instead keeps ``first()`` of every other column,
     which for text columns forces a sort-based aggregation of the whole table.
     With ``copies_identical=False`` an arbitrary row per key is kept.
     """
     if copies_identical:
-        return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
+        return (df.repartition(*[F.col(f"`{c}`") for c in df.columns]) if shuffle_first else df).distinct()
     return df.dropDuplicates(list(key))
 
 

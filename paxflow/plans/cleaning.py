@@ -124,7 +124,7 @@ def traffic_records(raw: DataFrame) -> DataFrame:
     Select the needed columns first: de-duplication groups on every column it
     is given, so columns are not pruned through it.
     """
-    return dedupe(raw, [KEY])
+    return dedupe(raw, [KEY], shuffle_first=True)
 
 
 def valid_traffic(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def valid_traffic(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     cols = list(columns) if columns is not None else list(AIR_TRAFFIC.fieldNames())
     if KEY not in cols:
         cols = [KEY] + cols
-    return dedupe(raw.where(is_valid()).select(*cols), [KEY])
+    return dedupe(raw.where(is_valid()).select(*cols), [KEY], shuffle_first=True)
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -223,7 +223,7 @@ def test_rows_are_shuffled_before_copies_are_dropped(spark):
     from paxflow.operators.relational import dedupe
 
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")], "`row.id` long, label string")
-    records = dedupe(rows, ["row.id"])
+    records = dedupe(rows, ["row.id"], shuffle_first=True)
     plan = records._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
     assert sorted(map(str, records.collect())) == sorted(map(str, rows.distinct().collect())) and records.count() == 3

@@ -45,3 +45,9 @@ def test_holdout_split_is_a_filter_without_exchange(spark):
     df = spark.range(5000).withColumnRenamed("id", "row_id")
     plan = _plan(holdout_split(df, "row_id", 0.2, 100))
     assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_category_labels_are_counted_after_a_shuffle_of_the_records(spark, small):
+    """Copies are not looked for among all the rows that one task reads."""
+    plan = cleaning.distinct_category_values(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
