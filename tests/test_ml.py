@@ -2,11 +2,15 @@
 
 import math
 import os
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from paxflow.operators.ml import (
+    accuracy_by_depth,
     actual_vs_predicted,
     assemble_features,
     depth_curve,
@@ -114,3 +118,18 @@ def test_kth_smallest_by_narrowing_matches_sorting(spark):
         assert ml.kth_smallest(df, "h", "k", 3041) is None
     finally:
         ml._FEW = saved
+
+
+def test_accuracy_by_depth_of_a_tree_with_a_million_nodes():
+    levels = 19
+    nodes, inner = 2 ** (levels + 1) - 1, 2**levels - 1
+    node = np.arange(nodes)
+    feature = np.where(node < inner, 0, -1)
+    left, right = (np.where(node < inner, 2 * node + side, -1) for side in (1, 2))
+    # Labels differ between the halves below the root only, in the rows trained on and held out.
+    leaf = node[inner:]
+    label = (leaf >= inner + 2 ** (levels - 1)).astype(float)
+    counted = pd.concat([pd.DataFrame({"leaf": leaf, "label": label, "held_out": held, "n": 1}) for held in (False, True)])
+    began = time.process_time()
+    assert accuracy_by_depth((feature, None, left, right), counted, [0, 1, levels]) == [0.5, 1.0, 1.0]
+    assert time.process_time() - began < 2
