@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from paxflow.functions.columns import list_position
+from paxflow.operators import relational
 from paxflow.operators.encoding import decode, encode_fixed, encode_learned, extend_codebook, fit_codebook
 from paxflow.operators.ids import append_records, assign_ids
 from paxflow.operators.ml import with_holdout
 from paxflow.operators.ordered import running_max_before
 from paxflow.operators.quality import mismatch_counts, null_counts
-from paxflow.operators.relational import drop_columns, preview
+from paxflow.operators.relational import dedupe, drop_columns, preview
 from paxflow.operators.stats import correlation_matrix, group_extremes, group_stats
 
 
@@ -227,3 +229,17 @@ def test_rows_are_shuffled_before_copies_are_dropped(spark):
     plan = records._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
     assert sorted(map(str, records.collect())) == sorted(map(str, rows.distinct().collect())) and records.count() == 3
+
+
+def test_tasks_that_dedupe_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).select((F.col("id") % 2000).alias("row_id"), (F.col("id") % 2).cast("string").alias("text"))
+    records = dedupe(rows, ["row_id"], shuffle_first=True)
+    sizes = records.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in sizes) == 2000
+    assert max(r["count"] for r in sizes) < 150
+
+
+def test_list_position_is_the_first_match_or_null(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("B",), (None,)], "x string")
+    assert [r[0] for r in rows.select(list_position("x", ["a", "b", "a"])).collect()] == [0, 1, None, None]
