@@ -28,8 +28,11 @@ def differs(a: str | Column, b: str | Column) -> Column:
 
 def list_position(c: str | Column, labels: Sequence[str]) -> Column:
     """Zero-based position of the value in ``labels`` (exact match), NULL when absent or NULL."""
-    pos = F.array_position(F.array(*[F.lit(x) for x in labels]), col(c))
-    return F.when(pos > 0, pos - 1).cast("bigint")
+    # Comparing with one label after the other takes a fraction of the time that array_position does.
+    pos = F
+    for i, label in enumerate(labels):
+        pos = pos.when(col(c) == F.lit(label), F.lit(i).cast("bigint"))
+    return pos
 
 
 def strict_position(c: str | Column, labels: Sequence[str], name: str) -> Column:
