ingest_unknown_csv: read each file for its header and line breaks once

Symptom: Loading a CSV file without a schema read all of its lines twice before the first field was parsed.
Evidence: Two scans of the same text with the same result; one came from looking up the header, the other from the record reader.
Fix: The record reader takes what the first scan found and makes its own only when it is given nothing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3306 -> 2299 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.55 -> 27.66 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 436 -> 0 MB; at 6 GB of input CPU 19509 -> 11343 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 221.19 -> 167.39 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 604 -> 0 MB; with hot keys, at 1 GB of input CPU 3560 -> 2228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.54 -> 27.66 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 436 -> 0 MB.

@@ -52,11 +52,12 @@ def read_unknown(spark: SparkSession, path: str, missing: Sequence[str] = MISSIN
 
     A name that is empty or was used before gets its position appended.
     """
-    _, headers, _ = survey(spark, path)
+    surveyed = survey(spark, path)
+    headers = surveyed[1]
     if len(headers) != 1:
         raise HeaderMismatch(f"expected one header in all files of {path}, found {headers}")
     schema = StructType([StructField(name, StringType()) for name in headers[0]])
-    fields = read_records(spark, path, schema, FIELDS)
+    fields = read_records(spark, path, schema, FIELDS, surveyed)
     place = [f"c{i}" for i in range(len(headers[0]))]
     used = [name.lower() for name in headers[0]]
     names = [name if name and name.lower() not in used[:i] else f"{name}_{i + 1}" for i, name in enumerate(headers[0])]

@@ -51,7 +51,10 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def survey(spark: SparkSession, path: str) -> tuple[bool, list[list[str]], int]:
-    """Whether quoted fields hold line breaks, the different header lines (20 at most), and the number of files with one."""
+    """Whether quoted fields hold line breaks, the different header lines (20 at most), and the number of files with one.
+
+    Reads all lines once, so hand the result on to :func:`read_records` rather than have it made again.
+    """
     lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
@@ -122,13 +125,16 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return parts.where((F.col("part") == WHOLE) & ~F.col("first")).select("value").unionByName(crossing)
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str], surveyed: tuple[bool, list[list[str]], int] | None = None
+) -> DataFrame:
     """The records of the headered CSV files at ``path`` in ``schema``, parsed with Spark's CSV ``options``.
 
     Every file's header must name the schema's columns, in its first line and with
-    any case.  Each file is read by as many tasks as it has blocks.
+    any case.  Each file is read by as many tasks as it has blocks.  ``surveyed`` is
+    what :func:`survey` found at ``path``; without it the files are surveyed here.
     """
-    breaks, headers, _ = survey(spark, path)
+    breaks, headers, _ = surveyed or survey(spark, path)
     wanted = [name.lower() for name in schema.fieldNames()]
     for header in headers:
         if [name.lower() for name in header] != wanted:

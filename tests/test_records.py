@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
+from paxflow.sources import inference, records
 from paxflow.sources.inference import FIELDS, infer_types, ingest_unknown, read_unknown
-from paxflow.sources.records import HeaderMismatch, read_records
+from paxflow.sources.records import HeaderMismatch, read_records, survey
 
 TEXT = StructType([StructField(c, StringType()) for c in ("a", "b", "c")])
 
@@ -52,6 +53,16 @@ def test_another_header_in_one_file_is_refused(spark, tmp_path):
         read_unknown(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("text", ["2", "two\nlines"])
+def test_unknown_files_are_surveyed_once(spark, tmp_path, monkeypatch, text):
+    surveyed = []
+    for module in (inference, records):
+        monkeypatch.setattr(module, "survey", lambda *at: surveyed.append(at) or survey(*at))
+    write_file(tmp_path / "t.csv", [["a", "b"], ["1", text], ["", "NA"]])
+    assert {tuple(r) for r in read_unknown(spark, str(tmp_path / "t.csv")).collect()} == {("1", text), (None, None)}
+    assert len(surveyed) == 1
+
+
 VALUES = {
     "bigint": ["1", "-9223372036854775808", "007", "NA", ""],
     "double": ["1", "9223372036854775808", "-1.5e-3", ".5", "NaN", "-Infinity", "N/A"],
