ingest_unknown_csv: try fewer patterns on each field to infer its type

Symptom: Inferring the column types took more than half of the CPU time of a load.
Evidence: That stage took 108 s of task time for 5,040,000 rows. Every field was matched against all three patterns, though most are plain words or whole numbers.
Fix: A field whose first character no type allows is text at once, and the other patterns are tried only until one fits.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3306 -> 2299 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.55 -> 27.66 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 436 -> 0 MB; at 6 GB of input CPU 19509 -> 11343 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 221.19 -> 167.39 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 604 -> 0 MB; with hot keys, at 1 GB of input CPU 3560 -> 2228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 36.54 -> 27.66 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 436 -> 0 MB.

@@ -22,6 +22,8 @@ TYPES = ("bigint", "double", "timestamp")
 INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?|NaN|-?Infinity)\z"
 ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[-+][0-9]{2}(:?[0-9]{2})?)?\z"
+# How every text that one of the patterns above matches begins.
+FIRST = r"\A[-.0-9IN]"
 
 FIELDS = {
     "quote": '"',
@@ -37,14 +39,19 @@ REPORT = "file_name string, position bigint, column_name string, inferred_type s
 
 
 def fitting_types(value: Column) -> Column:
-    """One bit for each of :data:`TYPES` that can hold a text: 1, 2 and 4; NULL for NULL."""
+    """One bit for each of :data:`TYPES` that can hold a text: 1, 2 and 4; NULL for NULL.
+
+    Each test runs only on what the ones before it leave: most text ends at its first
+    character, and every integer is a decimal number too.
+    """
     fits = (
-        value.rlike(INTEGER) & value.try_cast("bigint").isNotNull(),
-        value.rlike(DECIMAL),
-        value.rlike(ISO_TIME) & value.try_cast("timestamp").isNotNull(),
+        F.when(~value.rlike(FIRST), 0)
+        .when(value.rlike(INTEGER) & value.try_cast("bigint").isNotNull(), 1 | 2)
+        .when(value.rlike(DECIMAL), 2)
+        .when(value.rlike(ISO_TIME) & value.try_cast("timestamp").isNotNull(), 4)
+        .otherwise(0)
     )
-    bits = [F.when(fit, 1 << i).otherwise(0) for i, fit in enumerate(fits)]
-    return F.when(value.isNotNull(), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]))
+    return F.when(value.isNotNull(), fits)
 
 
 def read_unknown(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paxflow.sources import inference, records
-from paxflow.sources.inference import FIELDS, infer_types, ingest_unknown, read_unknown
+from paxflow.sources.inference import FIELDS, fitting_types, infer_types, ingest_unknown, read_unknown
 from paxflow.sources.records import HeaderMismatch, read_records, survey
 
 TEXT = StructType([StructField(c, StringType()) for c in ("a", "b", "c")])
@@ -83,6 +83,16 @@ def test_the_first_type_that_fits_all_values(spark):
         assert infer_types(fields) == [(kind.split()[0], len(values), missing)]
 
 
+def test_the_types_that_fit_a_text(spark):
+    fitting = {
+        "0": 3, "-7": 3, "9223372036854775808": 2, "-.5": 2, "1.": 2, "2e9": 2, "NaN": 2, "Infinity": 2, "-Infinity": 2,
+        "2026-01-02T03:04:05Z": 4, "2026-01-02T03:04Z": 0, "2026-02-30T03:04Z": 0, "2026-01-02": 0, "International": 0, "N": 0, "-": 0, ".": 0,
+        "": 0, " 1": 0, "1 ": 0, "+1": 0, "\n1": 0, "\u0661": 0, "text": 0, None: None,
+    }
+    texts = spark.createDataFrame([(text,) for text in fitting], "x string")
+    assert {r.x: r.fits for r in texts.select("x", fitting_types(texts.x).alias("fits")).collect()} == fitting
+
+
 def test_unnamed_and_repeated_columns_get_names(spark, tmp_path):
     write_file(tmp_path / "t.csv", [["x", "", "X"], ["1", "2", "3"]])
     fields = read_unknown(spark, str(tmp_path / "t.csv"))
