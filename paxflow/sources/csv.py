ingest_traffic_csv: scan the export once before it is parsed

Symptom: Loading a raw export read all of its lines twice before the first record was parsed.
Evidence: The ingest scanned the files to judge their headers, and the record reader then repeated the same scan.
Fix: The ingest hands what it found on to the record reader. Headers are still judged before anything is stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1581 -> 1260 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 16.31 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 403 -> 0 MB; at 6 GB of input CPU 7804 -> 6599 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 143.97 -> 98.60 GB, longest task 33 -> 41 s, peak JVM execution memory of a task 403 -> 0 MB; with hot keys, at 1 GB of input CPU 1571 -> 1354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 16.31 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 403 -> 0 MB.

@@ -59,7 +59,11 @@ def title_header(name: str) -> str:
 
 
 def read_raw_export(
-    spark: SparkSession, path: str, schema: StructType, missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    missing: Sequence[str] = MISSING_TOKENS,
+    surveyed: tuple[bool, list[list[str]], int] | None = None,
 ) -> DataFrame:
     """Read a raw export whose headers are title-cased words, into ``schema``'s snake_case columns.
 
@@ -67,10 +71,11 @@ def read_raw_export(
     fields become NULL, other text is kept exactly (spaces and accents
     included), and numeric columns are then cast strictly, so a value that is
     not a number fails the job.  A file whose header differs from the
-    expected names is rejected.
+    expected names is rejected.  ``surveyed`` is what :func:`survey` found at
+    ``path``, if that is known already.
     """
     text_schema = StructType([StructField(title_header(f.name), StringType(), True) for f in schema.fields])
-    raw = read_records(spark, path, text_schema, {**_DIALECT, "mode": "FAILFAST", "nullValue": "", "emptyValue": ""})
+    raw = read_records(spark, path, text_schema, {**_DIALECT, "mode": "FAILFAST", "nullValue": "", "emptyValue": ""}, surveyed)
     cols = []
     for f, header in zip(schema.fields, text_schema.fieldNames()):
         c = F.col(f"`{header}`")
@@ -98,9 +103,10 @@ def ingest_raw_export(
     the expected one, the ingest fails with :class:`HeaderMismatch`.
     """
     titles = [title_header(f.name) for f in schema.fields]
-    _, headers, with_header = survey(spark, path)
+    surveyed = survey(spark, path)
+    _, headers, with_header = surveyed
     files = len(spark.read.text(path).inputFiles())
     if headers != [titles] or with_header != files:
         raise HeaderMismatch(f"expected the header {titles} in each of {files} files; found {headers} in {with_header}")
-    read_raw_export(spark, path, schema, missing).write.parquet(out_path)
+    read_raw_export(spark, path, schema, missing, surveyed).write.parquet(out_path)
     return spark.read.parquet(out_path)

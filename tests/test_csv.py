@@ -55,3 +55,16 @@ def test_ingest_keeps_rows_and_rejects_a_header_in_other_case(spark, tmp_path):
     lower.write.option("header", "true").csv(bad)
     with pytest.raises(HeaderMismatch):
         ingest_raw_export(spark, bad, df.schema, str(tmp_path / "out2"))
+
+
+def test_ingest_surveys_the_files_once(spark, tmp_path, monkeypatch):
+    from paxflow.sources import csv, records
+
+    surveyed, survey = [], records.survey
+    for module in (csv, records):
+        monkeypatch.setattr(module, "survey", lambda *at: surveyed.append(at) or survey(*at))
+    df = spark.createDataFrame([(1, "x"), (None, "two\nlines"), (1, "x")], "row_id long, a_b string")
+    write_raw_export(df, str(tmp_path / "raw"))
+    back = csv.ingest_raw_export(spark, str(tmp_path / "raw"), df.schema, str(tmp_path / "out"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    assert len(surveyed) == 1
