clean_traffic_csv_export: read the file back without sorting its lines

Symptom: The export spills to disk when it reads its large CSV file back, and when it de-duplicates the raw records.
Evidence: With 50 million records, looking up the header and line breaks sorted all lines by file: 5183 MB left memory, 661 MB went to disk, and one task held 959 MB. De-duplication spilled another 4205 MB to disk.
Fix: That lookup now aggregates by hash and keeps one header a file.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1825 -> 1781 s, shuffle 4.63 -> 4.63 GB, spill 5.76 -> 0.00 GB, read 7.83 -> 7.83 GB, longest task 66 -> 73 s, peak JVM execution memory of a task 1040 -> 436 MB; at 6 GB of input CPU 8431 -> 8199 s, shuffle 28.38 -> 28.44 GB, spill 36.88 -> 0.00 GB, read 48.43 -> 48.43 GB, longest task 465 -> 451 s, peak JVM execution memory of a task 1577 -> 436 MB; with hot keys, at 1 GB of input CPU 1868 -> 1667 s, shuffle 4.63 -> 4.63 GB, spill 5.76 -> 0.00 GB, read 7.83 -> 7.83 GB, longest task 78 -> 69 s, peak JVM execution memory of a task 1040 -> 436 MB.

@@ -60,7 +60,9 @@ def survey(spark: SparkSession, path: str) -> tuple[bool, list[list[str]], int]:
         F.col("_metadata.file_path").alias("file"),
         F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("place"),
     )
-    files = stored(lines.groupBy("file").agg(F.max(_quotes("value") % 2 == 1).alias("breaks"), F.min_by("value", "place").alias("header")))
+    # Text kept by an aggregation has Spark sort all lines by file first, unless a collected set is kept beside it.
+    odd = F.collect_set(_quotes("value") % 2 == 1)
+    files = stored(lines.groupBy("file").agg(F.array_contains(odd, True).alias("breaks"), F.min_by("value", "place").alias("header")))
     breaks, count = files.agg(F.coalesce(F.bool_or("breaks"), F.lit(False)), F.count("*")).first()
     headers = [next(csv.reader([row.header]), []) for row in files.select("header").distinct().limit(20).collect()]
     return breaks, headers, count

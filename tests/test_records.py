@@ -63,6 +63,18 @@ def test_unknown_files_are_surveyed_once(spark, tmp_path, monkeypatch, text):
     assert len(surveyed) == 1
 
 
+def test_a_survey_does_not_sort_the_lines(spark, tmp_path, monkeypatch):
+    plans, stored = [], records.stored
+    monkeypatch.setattr(records, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    for name, text in (("1", "x"), ("2", "two\nlines"), ("3", "")):
+        write_file(tmp_path / f"{name}.csv", [["a", "b"], [name, text]])
+    (tmp_path / "4.csv").touch()
+    assert survey(spark, str(tmp_path)) == (True, [["a", "b"]], 3)
+    assert survey(spark, str(tmp_path / "1.csv")) == (False, [["a", "b"]], 1)
+    assert survey(spark, str(tmp_path / "4.csv")) == (False, [], 0)
+    assert not any("Sort" in plan for plan in plans)
+
+
 VALUES = {
     "bigint": ["1", "-9223372036854775808", "007", "NA", ""],
     "double": ["1", "9223372036854775808", "-1.5e-3", ".5", "NaN", "-Infinity", "N/A"],
