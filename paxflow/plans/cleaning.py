clean_traffic_csv_export: read raw records in smaller pieces to de-duplicate them

Symptom: De-duplicating the raw records before the export spills to disk.
Evidence: With 50 million records, 13 tasks read some 3.9 million rows each and spilled 4205 MB to disk while shuffling them; one held 751 MB.
Fix: That step reads files in pieces of 32 MB, unless the session sets a size of its own. clean_traffic and stored_traffic_analysis share it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1825 -> 1781 s, shuffle 4.63 -> 4.63 GB, spill 5.76 -> 0.00 GB, read 7.83 -> 7.83 GB, longest task 66 -> 73 s, peak JVM execution memory of a task 1040 -> 436 MB; at 6 GB of input CPU 8431 -> 8199 s, shuffle 28.38 -> 28.44 GB, spill 36.88 -> 0.00 GB, read 48.43 -> 48.43 GB, longest task 465 -> 451 s, peak JVM execution memory of a task 1577 -> 436 MB; with hot keys, at 1 GB of input CPU 1868 -> 1667 s, shuffle 4.63 -> 4.63 GB, spill 5.76 -> 0.00 GB, read 7.83 -> 7.83 GB, longest task 78 -> 69 s, peak JVM execution memory of a task 1040 -> 436 MB.

@@ -34,7 +34,7 @@ from paxflow.operators.encoding import (
 from paxflow.operators.quality import assert_integer_and_complete, mismatch_counts
 from paxflow.operators.relational import dedupe, drop_columns
 from paxflow.plans import traffic_sql as sql
-from paxflow.session import run_dir
+from paxflow.session import run_dir, small_scan_tasks
 from paxflow.sources.tables import AIR_TRAFFIC, read_table
 
 KEY = "row_id"
@@ -193,7 +193,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str,
     """
     paths = {name: f"{out_dir}/{name}" for name in ("records", "mismatch_audit", "codebooks", "quarantine", "clean")}
     raw = raw.select(*AIR_TRAFFIC.fieldNames())
-    traffic_records(raw).write.parquet(paths["records"])
+    with small_scan_tasks(spark):
+        traffic_records(raw).write.parquet(paths["records"])
     records = spark.read.parquet(paths["records"])
 
     mismatch_counts(records, MISMATCH_PAIRS).write.parquet(paths["mismatch_audit"])

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +61,23 @@ def written_out(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """What runs inside reads files in pieces of 32 MB, unless the session sets a size of its own.
+
+    For jobs that shuffle whole rows of wide, well-compressed tables: a task keeps the
+    rows it shuffles in memory, many times what they take in the file, and spills the rest.
+    """
+    if spark.conf.get(SCAN_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(SCAN_BYTES, "32m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SCAN_BYTES)
